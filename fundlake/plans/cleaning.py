@@ -407,3 +407,71 @@ def quarantine_rejected_registry(rf: RawFiles) -> DataFrame:
     return classify_registry_records(rf).where(F.col("reason").isNotNull()).select(
         "file_name", "line_no", "raw_id", F.col("CNPJ_FUNDO").alias("cnpj"), "reason"
     )
+
+
+# ---------------------------------------------------------------------------
+# Audit
+# ---------------------------------------------------------------------------
+
+
+def stage_audit(registry: RawFiles, report: RawFiles) -> DataFrame:
+    """Rows per dataset and cleaning stage: read, dropped per reason, cleaned, coerced cells."""
+    spark = registry.lines.sparkSession
+
+    def per_reason(classified: DataFrame, dataset: str, reasons: list[str]) -> DataFrame:
+        counts = classified.agg(
+            F.count(F.lit(1)).alias("read"),
+            *[F.count_if(F.col("reason") == r).alias(r) for r in reasons],
+            F.count_if(F.col("reason").isNull()).alias("cleaned"),
+        )
+        stages = ["read", *reasons, "cleaned"]
+        rows = F.array(*[F.struct(F.lit(s).alias("stage"), F.col(s).cast("long").alias("rows")) for s in stages])
+        return counts.select(F.lit(dataset).alias("dataset"), F.explode(rows).alias("r")).select("dataset", "r.stage", "r.rows")
+
+    reg = per_reason(classify_registry_records(registry), "registry", ["invalid_id", "duplicate"])
+    daily = per_reason(classify_report_records(report), "daily", ["invalid_id", "invalid_date", "duplicate"])
+    coerced = coerced_measures(report).agg(F.coalesce(F.sum("coerced"), F.lit(0)).cast("long").alias("rows")).select(
+        F.lit("daily").alias("dataset"), F.lit("coerced_cells").alias("stage"), "rows"
+    )
+    return reg.unionByName(daily).unionByName(coerced)
+
+
+# ---------------------------------------------------------------------------
+# Per-file date-format guess
+# ---------------------------------------------------------------------------
+
+# Candidate formats, tried in order on a file's first date text; the first that fits wins.
+GUESS_FORMATS = [
+    ("yyyy-M-d", r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"),
+    ("yyyy-M-d H:m:s", r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[ T][0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"),
+    ("yyyy/M/d", r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$"),
+    ("M/d/yyyy", r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"),
+    ("d/M/yyyy", r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"),
+    ("yyyyMMdd", r"^[0-9]{8}$"),
+]
+
+
+def _parse_with(text, fmt):
+    ts = F.try_to_timestamp(F.regexp_replace(text, "T", " "), F.lit(fmt))
+    return F.to_date(ts)
+
+
+def infer_date_format_per_file(rf: RawFiles) -> DataFrame:
+    """Dates parsed with one format per file, guessed from the file's first date text.
+
+    This mirrors a lenient reader that settles on a format per file and accepts a
+    trailing time: the first non-null date cell (by line number) picks the first
+    candidate format that parses it; every date of the file is then parsed with it.
+    """
+    cells = raw_report_cells(rf).select("file_name", "line_no", F.col("DT_COMPTC").alias("raw_date"))
+    first = cells.where(F.col("raw_date").isNotNull()).groupBy("file_name").agg(
+        F.min(F.struct("line_no", "raw_date")).alias("f")
+    )
+    guess = F.lit(None).cast("string")
+    for fmt, pattern in reversed(GUESS_FORMATS):
+        fits = F.col("f.raw_date").rlike(pattern) & _parse_with(F.col("f.raw_date"), fmt).isNotNull()
+        guess = F.when(fits, F.lit(fmt)).otherwise(guess)
+    formats = first.select("file_name", guess.alias("date_format"))
+    joined = cells.join(broadcast_if_small(formats, rf.file_count), "file_name", "left")
+    parsed = F.coalesce(*[F.when(F.col("date_format") == fmt, _parse_with(F.col("raw_date"), fmt)) for fmt, _ in GUESS_FORMATS])
+    return joined.select("file_name", "line_no", "raw_date", "date_format", parsed.alias("dt_comptc"))

@@ -12,9 +12,14 @@ functions directly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-from fundlake.plans import cleaning, metrics
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from fundlake.operators.quality import DAILY_DATASET, REGISTRY_DATASET, gate
+from fundlake.operators.warehouse import current_versions
+from fundlake.plans import cleaning, metrics, pipelines, warehouse
+from fundlake.session import new_work_dir
+from fundlake.sinks.parquet import replace_dataset
+from fundlake.sources.archives import expand_archives, member_lines
 from fundlake.sources.raw_zone import RawFiles
 from fundlake.sources.tables import read_table
 
@@ -174,3 +179,178 @@ def late_report_rows(spark: SparkSession, d: str) -> DataFrame:
 
 def subclass_report_counts(spark: SparkSession, d: str) -> DataFrame:
     return cleaning.subclass_report_counts(_reports(spark, d))
+
+
+# --- warehouse checks over stored tables ------------------------------------------
+
+
+def orphan_facts(spark: SparkSession, d: str) -> DataFrame:
+    return warehouse.orphan_facts(_fact(spark, d), _dim(spark, d))
+
+
+def current_fund_versions(spark: SparkSession, d: str) -> DataFrame:
+    return current_versions(_dim(spark, d))
+
+
+def multiple_current_versions(spark: SparkSession, d: str) -> DataFrame:
+    return warehouse.multiple_current_versions(_dim(spark, d))
+
+
+def point_in_time_fund_join(spark: SparkSession, d: str) -> DataFrame:
+    return warehouse.point_in_time_fund_join(_fact(spark, d), _dim(spark, d))
+
+
+def check_constraints(spark: SparkSession, d: str) -> DataFrame:
+    return warehouse.check_constraints(spark, _dim(spark, d), _fact(spark, d))
+
+
+def calendar_gaps(spark: SparkSession, d: str) -> DataFrame:
+    return warehouse.calendar_gaps(spark, _fact(spark, d))
+
+
+def dedup_fact_history(spark: SparkSession, d: str) -> DataFrame:
+    """Repairs a warehouse copy of the stored facts in place and returns the repaired table."""
+    wh = _warehouse_copy(spark, d, "dedup-fact-history")
+    path = wh.path("fact_informe_diario")
+    repaired = warehouse.dedup_facts(spark.read.parquet(path))
+    replace_dataset(repaired, path)
+    return spark.read.parquet(path)
+
+
+def layout_fact(spark: SparkSession, d: str) -> DataFrame:
+    """Writes the facts partitioned by month, sorted by fund and date, and reads them back."""
+    path = f"{new_work_dir(spark, 'layout-fact')}/fact_informe_diario"
+    replace_dataset(warehouse.layout_fact_frame(_fact(spark, d)), path, partition_by=["month"])
+    return spark.read.parquet(path)
+
+
+# --- loading ----------------------------------------------------------------------
+
+
+def load_date(spark: SparkSession, d: str) -> str:
+    """The load date: the day the latest registry file landed."""
+    return str(read_table(spark, d, "registry_lines").agg(F.max("landed_at")).first()[0].date())
+
+
+def new_funds(spark: SparkSession, d: str) -> DataFrame:
+    return warehouse.new_funds(cleaning.clean_fund_registry(_registry(spark, d)), _dim(spark, d))
+
+
+def known_fund_facts(spark: SparkSession, d: str) -> DataFrame:
+    return warehouse.known_fund_facts(pipelines.processed_daily(_reports(spark, d)), _dim(spark, d))
+
+
+def assign_surrogate_keys(spark: SparkSession, d: str) -> DataFrame:
+    dim = _dim(spark, d)
+    new = warehouse.new_funds(cleaning.clean_registry_tagged(_registry(spark, d)), dim)
+    return warehouse.assign_surrogate_keys(new, dim).select("cnpj_fundo", "fund_sk")
+
+
+def cast_overflow_rows(spark: SparkSession, d: str) -> DataFrame:
+    archived = RawFiles(member_lines(expand_archives(read_table(spark, d, "archive_files"))))
+    return warehouse.cast_overflow_rows(
+        {
+            "report_lines": cleaning.clean_daily_reports(_reports(spark, d)),
+            "archive_files": cleaning.clean_daily_reports(archived),
+        }
+    )
+
+
+def registry_changes(spark: SparkSession, d: str) -> DataFrame:
+    return warehouse.registry_changes(cleaning.clean_fund_registry(_registry(spark, d)), _dim(spark, d))
+
+
+def scd2_apply_registry(spark: SparkSession, d: str) -> DataFrame:
+    """Applies the registry to a warehouse copy of the dimension, replacing it in one step."""
+    wh = _warehouse_copy(spark, d, "scd2", facts=False)
+    path = wh.path("dim_fund")
+    applied = warehouse.scd2_apply(cleaning.clean_registry_tagged(_registry(spark, d)), spark.read.parquet(path), load_date(spark, d))
+    replace_dataset(applied, path)
+    return spark.read.parquet(path)
+
+
+def reconcile_stored_facts(spark: SparkSession, d: str) -> DataFrame:
+    return warehouse.reconcile(_fact(spark, d), pipelines.processed_daily(_reports(spark, d)))
+
+
+def validate_dataset(spark: SparkSession, d: str) -> DataFrame:
+    reg = cleaning.raw_registry_cells(_registry(spark, d))
+    rep = cleaning.raw_report_cells(_reports(spark, d))
+    return gate(reg, REGISTRY_DATASET, "CNPJ_FUNDO").unionByName(gate(rep, DAILY_DATASET, "CNPJ_FUNDO"))
+
+
+def stage_audit(spark: SparkSession, d: str) -> DataFrame:
+    return cleaning.stage_audit(_registry(spark, d), _reports(spark, d))
+
+
+def infer_date_format_per_file(spark: SparkSession, d: str) -> DataFrame:
+    return cleaning.infer_date_format_per_file(_reports(spark, d))
+
+
+def process_raw_zone(spark: SparkSession, d: str) -> DataFrame:
+    out = f"{new_work_dir(spark, 'process-raw-zone')}/processed"
+    return pipelines.process_raw_zone(spark, _registry(spark, d), _reports(spark, d), out)
+
+
+def publish_datasets(spark: SparkSession, d: str) -> DataFrame:
+    work = new_work_dir(spark, "publish")
+    processed = f"{work}/processed"
+    pipelines.process_raw_zone(spark, _registry(spark, d), _reports(spark, d), processed).collect()
+    return pipelines.publish_datasets(spark, processed, f"{work}/lake")
+
+
+def load_star_schema(spark: SparkSession, d: str) -> DataFrame:
+    wh = _warehouse_copy(spark, d, "load-star-schema")
+    registry, report = _registry(spark, d), _reports(spark, d)
+    processed = f"{wh.root}/processed"
+    pipelines.process_raw_zone(spark, registry, report, processed).collect()
+    daily = spark.read.parquet(f"{processed}/{pipelines.DAILY_FILE}")
+    return pipelines.load_star_schema(
+        spark, cleaning.clean_registry_tagged(registry), daily, wh, f"{wh.root}/work", load_date(spark, d)
+    )
+
+
+def backfill_by_month(spark: SparkSession, d: str) -> DataFrame:
+    wh = _warehouse_copy(spark, d, "backfill")
+    registry, report = _registry(spark, d), _reports(spark, d)
+    processed = f"{wh.root}/processed"
+    pipelines.process_raw_zone(spark, registry, report, processed).collect()
+    daily = spark.read.parquet(f"{processed}/{pipelines.DAILY_FILE}")
+    return pipelines.backfill_by_month(
+        spark, cleaning.clean_registry_tagged(registry), daily, wh, f"{wh.root}/work", load_date(spark, d)
+    )
+
+
+def merge_report_corrections(spark: SparkSession, d: str) -> DataFrame:
+    target = f"{new_work_dir(spark, 'merge')}/inf_diario_merged.parquet"
+    return pipelines.merge_report_corrections(spark, _reports(spark, d), target)
+
+
+def expand_report_archives(spark: SparkSession, d: str) -> DataFrame:
+    return expand_archives(read_table(spark, d, "archive_files")).drop("landed_at")
+
+
+def load_report_archives(spark: SparkSession, d: str) -> DataFrame:
+    return cleaning.clean_daily_reports(RawFiles(member_lines(expand_archives(read_table(spark, d, "archive_files")))))
+
+
+def refresh_warehouse(spark: SparkSession, d: str) -> DataFrame:
+    wh = _warehouse_copy(spark, d, "refresh")
+    return pipelines.refresh_warehouse(
+        spark,
+        read_table(spark, d, "registry_lines"),
+        read_table(spark, d, "report_lines"),
+        read_table(spark, d, "archive_files"),
+        wh,
+        f"{wh.root}/work",
+        load_date(spark, d),
+    )
+
+
+def _warehouse_copy(spark: SparkSession, d: str, name: str, facts: bool = True) -> pipelines.Warehouse:
+    """A fresh warehouse below the checkpoint root holding copies of the stored tables."""
+    wh = pipelines.Warehouse(new_work_dir(spark, name))
+    replace_dataset(_dim(spark, d), wh.path("dim_fund"))
+    if facts:
+        replace_dataset(_fact(spark, d), wh.path("fact_informe_diario"))
+    return wh

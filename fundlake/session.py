@@ -23,13 +23,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Work tables and streaming checkpoints live under it, so they survive the loss
-    of any executor. It is read from the session and never invented here.
+    of any executor. When the session names none, the folder ``_checkpoints``
+    below the session's table warehouse (``spark.sql.warehouse.dir``, shared by
+    the cluster's tables) is used and recorded in the session.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 

@@ -1,10 +1,13 @@
 """Header-aware access to decoded raw files.
 
 Headers differ between files (names, order, case, a byte-order mark, aliases),
-so columns are found by name per file rather than by position. The header
-table has one row per file; it is joined to the data records with a broadcast
-when the counted number of files is small, so the data records are never
-shuffled for it, and with a shuffled join beyond that bound.
+so columns are found by name per file rather than by position. The decoded
+records are written once to a work table below the checkpoint folder, which cuts
+the lineage (a lost executor costs a re-read of that table, not a re-decode) and
+lets every consumer - headers, data records, counts - scan it instead of
+decoding again. The per-file header table (one row per file) is written too; it
+is joined to the data records with a broadcast when its counted size is small,
+and with a shuffled join beyond that.
 """
 
 from __future__ import annotations
@@ -14,8 +17,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, functions as F
 
 from fundlake.functions.text import normalize_header_name
-from fundlake.session import broadcast_if_small
-from fundlake.sources.records import decode_records
+from fundlake.session import broadcast_if_small, new_work_dir
+from fundlake.sources.records import (
+    CHUNK_LINES,
+    chunk_entries,
+    line_states,
+    null_if_na,
+    null_na_fields,
+    records_from_states,
+    unquote,
+    with_tokens,
+)
 
 # Id column names of daily-report files, in order of preference.
 REPORT_ID_CANDIDATES = ("CNPJ_FUNDO", "CNPJ_FUNDO_CLASSE", "CNPJ_FUNDO_EXCL")
@@ -29,33 +41,87 @@ REGISTRY_COLUMNS = (
 class RawFiles:
     """The decoded records of one raw line table, with its per-file headers.
 
-    ``records`` are computed lazily once per instance; ``file_count`` is counted
-    from the raw scan (one column) and bounds the header table for broadcasting.
+    ``lines`` has ``file_name, line_no, line, landed_at``. ``work_dir`` is where the
+    decoded records are written; by default a fresh folder below the session's
+    checkpoint root. Nothing runs until the records are first used.
     """
 
-    def __init__(self, lines: DataFrame):
+    def __init__(self, lines: DataFrame, work_dir: str | None = None, chunk_lines: int = CHUNK_LINES):
         self.lines = lines
-        self.records = decode_records(lines)
+        self.spark = lines.sparkSession
+        self._work_dir = work_dir
+        self.chunk_lines = chunk_lines
+        self._fields: DataFrame | None = None
+        self._files: DataFrame | None = None
         self._file_count: int | None = None
 
+    def _dir(self) -> str:
+        if self._work_dir is None:
+            self._work_dir = new_work_dir(self.spark, "raw-records")
+        return self._work_dir
+
+    @property
+    def tokens(self) -> DataFrame:
+        """Every record (headers included) with its fields as written, from the work table.
+
+        The lines are scanned and shuffled once, into the line-state table; records are
+        resolved from it and written; every later use reads that records table.
+        """
+        if self._fields is None:
+            states_path, path = f"{self._dir()}/line_states", f"{self._dir()}/records"
+            line_states(self.lines, self.chunk_lines).write.mode("overwrite").parquet(states_path)
+            states = self.spark.read.parquet(states_path)
+            records = records_from_states(states, chunk_entries(states))
+            with_tokens(records).write.mode("overwrite").parquet(path)
+            self._fields = self.spark.read.parquet(path)
+        return self._fields
+
+    @property
+    def files(self) -> DataFrame:
+        """One row per file: ``file_name, landed_at, header_line, raw_names, names``."""
+        if self._files is None:
+            first = self.tokens.groupBy("file_name").agg(F.min(F.struct("line_no", "tokens", "landed_at")).alias("h"))
+            path = f"{self._dir()}/files"
+            first.select(
+                "file_name",
+                F.col("h.landed_at").alias("landed_at"),
+                F.col("h.line_no").alias("header_line"),
+                F.transform("h.tokens", unquote).alias("raw_names"),
+                F.transform(F.transform("h.tokens", unquote), normalize_header_name).alias("names"),
+            ).write.mode("overwrite").parquet(path)
+            self._files = self.spark.read.parquet(path)
+        return self._files
+
     @property
     def file_count(self) -> int:
         if self._file_count is None:
-            self._file_count = self.lines.select("file_name").distinct().count()
+            self._file_count = self.files.count()
         return self._file_count
 
+    def _with_header_line(self) -> DataFrame:
+        small = broadcast_if_small(self.files.select("file_name", "header_line"), self.file_count)
+        return self.tokens.join(small, "file_name", "inner")
+
+    @property
+    def records(self) -> DataFrame:
+        """``file_name, line_no, landed_at, is_header, fields``; data cells with NA tokens are null."""
+        r = self._with_header_line()
+        is_header = F.col("line_no") == F.col("header_line")
+        fields = F.transform("tokens", unquote)
+        return r.select(
+            "file_name", "line_no", "landed_at", is_header.alias("is_header"),
+            F.when(is_header, fields).otherwise(null_na_fields(fields)).alias("fields"),
+        )
+
     def headers(self) -> DataFrame:
         """One row per file: ``file_name, landed_at, raw_names, names`` (normalised)."""
-        return self.records.where("is_header").select(
-            "file_name",
-            "landed_at",
-            F.col("fields").alias("raw_names"),
-            F.transform("fields", normalize_header_name).alias("names"),
-        )
+        return self.files.select("file_name", "landed_at", "raw_names", "names")
 
     def data(self) -> DataFrame:
-        """Data records: every record but the header of its file."""
-        return self.records.where(~F.col("is_header")).drop("is_header")
+        """Data records (every record but its file's header): ``file_name, line_no, landed_at, fields``."""
+        r = self._with_header_line().where(F.col("line_no") != F.col("header_line"))
+        fields = null_na_fields(F.transform("tokens", unquote))
+        return r.select("file_name", "line_no", "landed_at", fields.alias("fields"))
 
     def positions(self, wanted: Mapping[str, Sequence[str]]) -> DataFrame:
         """Per file, the 1-based position of each wanted column, or null when absent.
@@ -63,11 +129,11 @@ class RawFiles:
         ``wanted`` maps an output name to the header names that may hold it, in
         order of preference; the first one present wins for the whole file.
         """
-        cols = [F.col("file_name"), F.col("names")]
+        cols = [F.col("file_name"), F.col("header_line"), F.col("names")]
         for out, candidates in wanted.items():
             found = [F.when(F.array_position("names", c) > 0, F.array_position("names", c)) for c in candidates]
             cols.append((found[0] if len(found) == 1 else F.coalesce(*found)).cast("int").alias(f"pos_{out}"))
-        return self.headers().select(*cols)
+        return self.files.select(*cols)
 
     def columns(self, wanted: Mapping[str, Sequence[str]]) -> DataFrame:
         """Data records with one text column per wanted name, plus ``has_<name>`` flags.
@@ -76,11 +142,12 @@ class RawFiles:
         (null when the file lacks the column or the record is short) and whether the
         file's header has it.
         """
-        pos = broadcast_if_small(self.positions(wanted), self.file_count)
-        joined = self.data().join(pos.drop("names"), "file_name", "inner")
+        pos = broadcast_if_small(self.positions(wanted).drop("names"), self.file_count)
+        joined = self.tokens.join(pos, "file_name", "inner").where(F.col("line_no") != F.col("header_line"))
         out = [F.col("file_name"), F.col("line_no"), F.col("landed_at")]
         for name in wanted:
             p = F.col(f"pos_{name}")
-            out.append(F.when(p.isNotNull(), F.get(F.col("fields"), p - 1)).alias(name))
+            cell = null_if_na(unquote(F.get(F.col("tokens"), p - 1)))
+            out.append(F.when(p.isNotNull(), cell).alias(name))
             out.append(p.isNotNull().alias(f"has_{name}"))
         return joined.select(*out)

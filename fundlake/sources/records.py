@@ -3,19 +3,19 @@
 The raw zone stores every landed CSV file as one row per physical line
 (``file_name``, ``line_no``, ``line`` bytes, ``landed_at``). A record may span
 lines when a quoted field holds a line break, so whether a line starts inside
-quotes depends on the parity of all quote characters before it in the file.
+quotes depends on the parity of all quote characters before it in its file.
 
-To keep every task bounded even when one file holds a large share of all lines,
-each file is cut into chunks of ``chunk_lines`` consecutive lines:
+The decode shuffles the lines once, however large a single file is:
 
-1. one window pass per (file, chunk) gives each line its quote parity from the
-   chunk start, and one aggregation (on the same partitioning, no new shuffle)
-   summarises each chunk under both possible entry states;
-2. a small per-file window over the chunk summaries resolves the entry state of
-   every chunk, the last line before it that closes a record, and the file's
-   first record (its header);
-3. lines that hold a whole record pass straight through; only the few lines of
-   multi-line records are grouped and joined with line feeds.
+1. ``line_states``: lines are hash-partitioned by (file, chunk), a chunk being
+   ``chunk_lines`` consecutive line numbers, so no task holds more than one chunk
+   of a file; one window per chunk keeps the running quote parity from its start;
+2. ``chunk_entries``: the chunks' parities, aggregated and summed over the earlier
+   chunks of each file (a small window), give the quote state at each chunk's start;
+3. ``records_from_states``: each line's state at start and end follows. Lines that
+   hold a whole record pass straight on; only the lines of multi-line records
+   (rare) take a small branch that finds each line's record start across chunk
+   borders and joins the record's lines with line feeds.
 
 Fields are then split with one linear regular expression per record.
 """
@@ -35,8 +35,6 @@ QUOTE = '"'
 # starting at the beginning of the record or right after a separator.
 FIELD_PATTERN = r'(?<=^|;)("(?:[^"]|"")*"|[^;]*)'
 
-RECORD_COLUMNS = ["file_name", "line_no", "landed_at", "is_header", "fields"]
-
 
 def decode_line(line: Column) -> Column:
     """Bytes as ISO-8859-1 text, with one trailing carriage return removed."""
@@ -48,117 +46,110 @@ def _quote_parity(text: Column) -> Column:
     return ((F.length(text) - F.length(F.replace(text, F.lit(QUOTE), F.lit("")))) % 2).cast("int")
 
 
+def split_tokens(text: Column) -> Column:
+    """The record's fields in order, each as written (quoted fields keep their quotes)."""
+    return F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1)
+
+
+def unquote(token: Column) -> Column:
+    """A field's text: wrapping double quotes removed and each '""' read as one quote."""
+    quoted = token.startswith(QUOTE) & token.endswith(QUOTE) & (F.length(token) >= 2)
+    inner = F.replace(F.substring(token, F.lit(2), F.length(token) - 2), F.lit('""'), F.lit('"'))
+    return F.when(quoted, inner).otherwise(token)
+
+
+def null_if_na(cell: Column) -> Column:
+    """Null when the cell is exactly a missing-value token."""
+    return F.when(~cell.isin(NA_TOKENS), cell)
+
+
 def split_fields(text: Column) -> Column:
     """The record's field texts in order, without wrapping quotes."""
-    tokens = F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1)
-    return F.transform(
-        tokens,
-        lambda x: F.when(
-            x.startswith(QUOTE) & x.endswith(QUOTE) & (F.length(x) >= 2),
-            F.replace(F.substring(x, 2, F.length(x) - 2), F.lit('""'), F.lit('"')),
-        ).otherwise(x),
-    )
+    return F.transform(split_tokens(text), unquote)
 
 
-def record_texts(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
-    """Group physical lines into records.
+def null_na_fields(fields: Column) -> Column:
+    """A cell that is exactly a missing-value token becomes null, quoted or not."""
+    return F.transform(fields, null_if_na)
 
-    Returns ``file_name, line_no`` (of the record's first line), ``landed_at``,
-    ``is_header`` (the file's first record) and ``text`` (lines joined by a line feed).
-    Lines that are empty outside quotes are skipped.
-    """
-    base = lines.select(
-        "file_name",
-        "line_no",
-        "landed_at",
-        decode_line(F.col("line")).alias("text"),
-    ).withColumn("q", _quote_parity(F.col("text"))).withColumn(
-        "chunk", F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("long")
-    )
 
+def line_states(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """Per line: its text, quote parity ``q`` and the quote parity from its chunk's start.
+
+    The only shuffle of the decode: lines are hash-partitioned by (file, chunk) and one
+    window per chunk, ordered by line number, keeps the running parity ``local_end``.
+    """
     in_chunk = Window.partitionBy("file_name", "chunk").orderBy("line_no")
     running = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = base.withColumn("local_end", (F.sum("q").over(running) % 2).cast("int")).withColumn(
-        "local_start", ((F.col("local_end") - F.col("q") + 2) % 2).cast("int")
+    return (
+        lines.select("file_name", "line_no", "landed_at", decode_line(F.col("line")).alias("text"))
+        .withColumn("q", _quote_parity(F.col("text")))
+        .withColumn("chunk", F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("long"))
+        .withColumn("local_end", (F.sum("q").over(running) % 2).cast("int"))
     )
 
-    nonempty = F.length("text") > 0
-    chunks = local.groupBy("file_name", "chunk").agg(
-        (F.sum("q") % 2).cast("int").alias("parity"),
-        F.max(F.when(F.col("local_end") == 0, F.col("line_no"))).alias("close0"),
-        F.max(F.when(F.col("local_end") == 1, F.col("line_no"))).alias("close1"),
-        F.min(F.when((F.col("local_start") == 0) & nonempty, F.col("line_no"))).alias("start0"),
-        F.min(F.when((F.col("local_start") == 1) & nonempty, F.col("line_no"))).alias("start1"),
-    )
-    by_file = Window.partitionBy("file_name").orderBy("chunk")
-    before = by_file.rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy("file_name")
-    entry = (F.coalesce(F.sum("parity").over(before), F.lit(0)) % 2).cast("int")
-    chunk_info = (
-        chunks.withColumn("entry", entry)
-        # the last line of this chunk that ends outside quotes, given its entry state
-        .withColumn("closed", F.when(F.col("entry") == 0, F.col("close0")).otherwise(F.col("close1")))
-        .withColumn("first_start", F.when(F.col("entry") == 0, F.col("start0")).otherwise(F.col("start1")))
-        .withColumn("prev_closed", F.max("closed").over(before))
-        .withColumn("header_line", F.min("first_start").over(whole))
-        .select("file_name", "chunk", "entry", "prev_closed", "header_line")
-    )
 
-    resolved = local.join(chunk_info, ["file_name", "chunk"], "inner")
-    end_par = ((F.col("entry") + F.col("local_end")) % 2).cast("int")
-    start_par = ((F.col("entry") + F.col("local_start")) % 2).cast("int")
-    resolved = resolved.withColumn("end_par", end_par).withColumn("start_par", start_par)
-    closed_before = F.max(F.when(F.col("end_par") == 0, F.col("line_no"))).over(
-        in_chunk.rowsBetween(Window.unboundedPreceding, -1)
+def chunk_entries(states: DataFrame) -> DataFrame:
+    """Per (file, chunk): the quote state at its first line, from the parities of earlier chunks."""
+    parity = states.groupBy("file_name", "chunk").agg((F.sum("q") % 2).cast("int").alias("parity"))
+    before = Window.partitionBy("file_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    return parity.select(
+        "file_name", "chunk", (F.coalesce(F.sum("parity").over(before), F.lit(0)) % 2).cast("int").alias("entry")
     )
-    resolved = resolved.withColumn(
-        "record_key", F.coalesce(closed_before, F.col("prev_closed"), F.lit(-1).cast("long"))
+
+
+def records_from_states(states: DataFrame, entries: DataFrame) -> DataFrame:
+    """Records ``file_name, line_no, landed_at, text`` from line states and chunk entries."""
+    resolved = (
+        states.join(entries, ["file_name", "chunk"], "inner")
+        .withColumn("end_par", ((F.col("entry") + F.col("local_end")) % 2).cast("int"))
+        .withColumn("start_par", ((F.col("end_par") - F.col("q") + 2) % 2).cast("int"))
     )
+    whole = (F.col("start_par") == 0) & (F.col("end_par") == 0)
+    singles = resolved.where(whole & (F.length("text") > 0)).select("file_name", "line_no", "landed_at", "text")
+    return singles.unionByName(_multi_line_records(resolved.where(~whole)))
+
+
+def record_texts(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """Group physical lines into records: ``file_name, line_no`` (first line), ``landed_at, text``.
 
-    whole_line = (F.col("start_par") == 0) & (F.col("end_par") == 0)
-    singles = resolved.where(whole_line & nonempty).select(
-        "file_name", "line_no", "landed_at", "header_line", "text"
+    Lines that are empty outside quotes are skipped; a record's lines are joined by a
+    line feed. This composes the three steps in one plan; ``RawFiles`` writes the line
+    states first so that the lines are scanned and shuffled only once.
+    """
+    states = line_states(lines, chunk_lines)
+    return records_from_states(states, chunk_entries(states))
+
+
+def _multi_line_records(parts: DataFrame) -> DataFrame:
+    """Records spanning lines: each line's record starts at the latest opening line before it."""
+    opening = (F.col("start_par") == 0) & (F.col("end_par") == 1)
+    in_chunk = Window.partitionBy("file_name", "chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    marked = parts.withColumn("start_in_chunk", F.max(F.when(opening, F.col("line_no"))).over(in_chunk))
+    last_open = marked.groupBy("file_name", "chunk").agg(F.max(F.when(opening, F.col("line_no"))).alias("last_open"))
+    chunks_before = Window.partitionBy("file_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = last_open.select("file_name", "chunk", F.max("last_open").over(chunks_before).alias("carried"))
+    located = marked.join(carried, ["file_name", "chunk"], "left").withColumn(
+        "record_start", F.coalesce("start_in_chunk", "carried", F.lit(-1).cast("long"))
     )
-    multi = (
-        resolved.where(~whole_line)
-        .groupBy("file_name", "record_key")
+    return (
+        located.groupBy("file_name", "record_start")
         .agg(
             F.min("line_no").alias("line_no"),
             F.min("landed_at").alias("landed_at"),
-            F.min("header_line").alias("header_line"),
             F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("parts"),
         )
-        .select(
-            "file_name",
-            "line_no",
-            "landed_at",
-            "header_line",
-            F.array_join(F.transform("parts", lambda p: p["text"]), "\n").alias("text"),
-        )
-    )
-    return singles.unionByName(multi).select(
-        "file_name",
-        "line_no",
-        "landed_at",
-        (F.col("line_no") == F.col("header_line")).alias("is_header"),
-        "text",
+        .select("file_name", "line_no", "landed_at", F.array_join(F.transform("parts", lambda p: p["text"]), "\n").alias("text"))
     )
 
 
-def decode_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
-    """CSV records of text fields, header records included.
+def with_tokens(records: DataFrame) -> DataFrame:
+    """Records with their fields as written: ``file_name, line_no, landed_at, tokens``."""
+    return records.select("file_name", "line_no", "landed_at", split_tokens(F.col("text")).alias("tokens"))
 
-    ``fields`` holds the field texts in order, without wrapping quotes. In data
-    records a cell that is exactly a missing-value token becomes null, quoted or
-    not; header fields are kept raw.
-    """
-    recs = record_texts(lines, chunk_lines)
-    raw = split_fields(F.col("text"))
-    nulled = F.transform(raw, lambda x: F.when(~x.isin(NA_TOKENS), x))
-    return recs.select(
-        "file_name",
-        "line_no",
-        "landed_at",
-        "is_header",
-        F.when(F.col("is_header"), raw).otherwise(nulled).alias("fields"),
+
+def decode_fields(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """Every record with its field texts (``fields``), in one plan."""
+    return record_texts(lines, chunk_lines).select(
+        "file_name", "line_no", "landed_at", split_fields(F.col("text")).alias("fields")
     )
