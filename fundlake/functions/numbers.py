@@ -14,7 +14,7 @@ def _candidate(c: Column) -> Column:
 def measure_parses(c: Column) -> Column:
     """True when the cell is a finite number that fits decimal(30,12); null for a null cell."""
     t = _candidate(c)
-    return t.rlike(NUMBER_PATTERN) & t.try_cast(MEASURE_TYPE).isNotNull()
+    return F.when(c.isNotNull(), t.rlike(NUMBER_PATTERN) & t.try_cast(MEASURE_TYPE).isNotNull())
 
 
 def parse_measure(c: Column) -> Column:

@@ -3,14 +3,15 @@
 WITH daily AS (
     SELECT * FROM fund_daily
     QUALIFY ROW_NUMBER() OVER (PARTITION BY cnpj_fundo, dt_comptc ORDER BY informe_id) = 1
+), monthly AS (
+    SELECT *, CAST(year(dt_comptc) * 100 + month(dt_comptc) AS INTEGER) AS month FROM daily
 ), months AS (
-    SELECT cnpj_fundo, CAST(year(dt_comptc) * 100 + month(dt_comptc) AS INTEGER) AS month,
-           CAST(COUNT(*) AS BIGINT) AS days,
-           CAST(SUM(capt_liquida_dia) AS DECIMAL(28, 2)) AS net_flow,
-           MAX(dt_comptc) AS last_date,
-           arg_max(vl_quota, dt_comptc) AS last_quota,
-           arg_max(vl_patrim_liq, dt_comptc) AS last_net_assets
-    FROM daily GROUP BY 1, 2
+    SELECT a.cnpj_fundo, a.month, a.days, a.net_flow, a.last_date,
+           l.vl_quota AS last_quota, l.vl_patrim_liq AS last_net_assets
+    FROM (SELECT cnpj_fundo, month, CAST(COUNT(*) AS BIGINT) AS days,
+                 CAST(SUM(capt_liquida_dia) AS DECIMAL(28, 2)) AS net_flow, MAX(dt_comptc) AS last_date
+          FROM monthly GROUP BY 1, 2) a
+    JOIN monthly l ON l.cnpj_fundo = a.cnpj_fundo AND l.dt_comptc = a.last_date
 ), based AS (
     SELECT *, LAG(last_quota) OVER (PARTITION BY cnpj_fundo ORDER BY month) AS base FROM months
 ), ratio AS (

@@ -1,6 +1,6 @@
 -- Every fact with the fund version valid on its report date (greatest key when several).
 SELECT f.informe_id, f.cnpj_fundo, f.dt_comptc,
-       arg_max(v.fund_sk, v.fund_sk) AS fund_sk,
+       MAX(v.fund_sk) AS fund_sk,
        arg_max(v.denom_social, v.fund_sk) AS denom_social
 FROM fund_daily f
 LEFT JOIN fund_versions v

@@ -3,9 +3,9 @@ WITH daily AS (
     SELECT * FROM fund_daily
     QUALIFY ROW_NUMBER() OVER (PARTITION BY cnpj_fundo, dt_comptc ORDER BY informe_id) = 1
 ), months AS (
-    SELECT cnpj_fundo, CAST(year(dt_comptc) * 100 + month(dt_comptc) AS INTEGER) AS month,
-           arg_max(vl_quota, dt_comptc) AS last_quota
-    FROM daily GROUP BY 1, 2
+    SELECT cnpj_fundo, CAST(year(dt_comptc) * 100 + month(dt_comptc) AS INTEGER) AS month, vl_quota AS last_quota
+    FROM daily
+    QUALIFY ROW_NUMBER() OVER (PARTITION BY cnpj_fundo, year(dt_comptc), month(dt_comptc) ORDER BY dt_comptc DESC) = 1
 ), ratio AS (
     SELECT *, LAG(last_quota) OVER (PARTITION BY cnpj_fundo ORDER BY month) AS base FROM months
 ), returns AS (
