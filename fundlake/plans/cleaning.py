@@ -327,10 +327,12 @@ def late_report_rows(rf: RawFiles) -> DataFrame:
 def subclass_report_counts(rf: RawFiles) -> DataFrame:
     """Per fund class and day with several valid records: records, files and sub-classes."""
     typed = typed_report_rows(rf).where(F.col("DT_COMPTC").isNotNull() & F.col("valid_id"))
+    # distinct counts are planned as two aggregation rounds keyed by the counted value,
+    # so a fund-day holding a large share of all records is still spread over tasks
     g = typed.groupBy("CNPJ_FUNDO", "DT_COMPTC").agg(
         F.count(F.lit(1)).alias("records"),
-        F.size(F.collect_set("file_name")).cast("int").alias("files"),
-        F.size(F.collect_set("ID_SUBCLASSE")).cast("long").alias("subclasses"),
+        F.count_distinct("file_name").cast("int").alias("files"),
+        F.count_distinct("ID_SUBCLASSE").cast("long").alias("subclasses"),
     )
     return g.where(F.col("records") > 1).select(
         F.col("CNPJ_FUNDO").alias("cnpj_fundo"),

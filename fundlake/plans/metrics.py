@@ -72,8 +72,12 @@ def daily_return_sma(fact: DataFrame, dim: DataFrame) -> DataFrame:
 
 
 def daily_return_sma_period(fact: DataFrame, dim: DataFrame, start: dt.date | str | None, end: dt.date | str | None) -> DataFrame:
-    """The flagship rows whose date lies in ``[start, end]``; windows still see earlier rows."""
-    return _date_range(daily_return_sma(fact, dim), start, end)
+    """The flagship rows whose date lies in ``[start, end]``; windows still see earlier rows.
+
+    The previous quota and the 6-row frame only look back, so facts after ``end`` are
+    dropped before the windows (a filter the scan receives); ``start`` applies after.
+    """
+    return _date_range(daily_return_sma(_date_range(fact, None, end), dim), start, end)
 
 
 def drawdown_rows(fact: DataFrame) -> DataFrame:
@@ -108,8 +112,11 @@ def drawdown(fact: DataFrame) -> DataFrame:
 
 
 def drawdown_period(fact: DataFrame, start: dt.date | str | None, end: dt.date | str | None) -> DataFrame:
-    """Drawdown rows dated in ``[start, end]``; the peak still spans the whole history."""
-    return _sorted_drawdown(_date_range(drawdown_rows(fact), start, end))
+    """Drawdown rows dated in ``[start, end]``; the peak still spans the whole earlier history.
+
+    The running peak only looks back, so facts after ``end`` are dropped at the scan.
+    """
+    return _sorted_drawdown(_date_range(drawdown_rows(_date_range(fact, None, end)), start, end))
 
 
 def _date_range(df: DataFrame, start, end) -> DataFrame:

@@ -163,9 +163,18 @@ def _dimension_rows(registry_tagged: DataFrame, dim: DataFrame, as_of) -> DataFr
 
 
 def _fact_rows(daily: DataFrame, dim_after: DataFrame, fact: DataFrame) -> DataFrame:
-    """Processed rows of known funds whose fund-day is not stored yet (stored rows win)."""
+    """Processed rows of known funds whose fund-day is not stored yet (stored rows win).
+
+    Stored keys are read only for the incoming date range, a filter that reaches the
+    fact scan (and prunes month partitions when the table is laid out by month).
+    """
     known = known_funds(daily, dim_after.select("cnpj_fundo"), key="CNPJ_FUNDO")
-    stored = fact.select(F.col("cnpj_fundo").alias("CNPJ_FUNDO"), F.col("dt_comptc").alias("DT_COMPTC"))
+    lo, hi = daily.agg(F.min("DT_COMPTC"), F.max("DT_COMPTC")).first()
+    if lo is None:
+        return known
+    stored = fact.where(F.col("dt_comptc").between(lo, hi)).select(
+        F.col("cnpj_fundo").alias("CNPJ_FUNDO"), F.col("dt_comptc").alias("DT_COMPTC")
+    )
     return known.join(stored, ["CNPJ_FUNDO", "DT_COMPTC"], "left_anti")
 
 
@@ -201,7 +210,7 @@ def load_star_schema(
     new_dates = build_dim_date(spark, *calendar) if before["dim_date"] == 0 else spark.createDataFrame([], DIM_DATE)
     new_dates = stage(new_dates, work_dir, "new_dates")
 
-    fresh = _fact_rows(daily, dim_after, fact)
+    fresh = stage(_fact_rows(daily, dim_after, fact), work_dir, "fresh_facts")
     overflow = cast_overflow_rows({"new_facts": fresh}).limit(1).collect()
     if overflow:
         r = overflow[0]
