@@ -26,5 +26,6 @@ def normalize_header_name(c: Column) -> Column:
     no_bom = F.when(c.startswith(LATIN1_BOM), F.substring(c, 4, 1 << 30)).when(
         c.startswith(UNICODE_BOM), F.substring(c, 2, 1 << 30)
     ).otherwise(c)
-    # outer white space includes the non-breaking and next-line characters
-    return F.upper(F.regexp_replace(no_bom, r"^[\s\u00a0\u0085]+|[\s\u00a0\u0085]+$", ""))
+    # outer white space: ASCII spaces and controls 0x1c-0x1f, next-line and no-break space
+    ws = r"[\s\x1c-\x1f\u0085\u00a0]"
+    return F.upper(F.regexp_replace(no_bom, f"^{ws}+|{ws}+$", ""))

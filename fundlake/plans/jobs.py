@@ -12,17 +12,21 @@ functions directly.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fundlake.operators.quality import DAILY_DATASET, REGISTRY_DATASET, gate
 from fundlake.operators.warehouse import current_versions
 from fundlake.plans import cleaning, metrics, pipelines, warehouse
 from fundlake.session import new_work_dir
-from fundlake.sinks.parquet import replace_dataset
-from fundlake.sources.archives import expand_archives, member_lines
+from fundlake.sinks.parquet import replace_dataset, stage
+from fundlake.sources.archives import archive_errors, expand_archives, member_lines
 from fundlake.sources.raw_zone import RawFiles
 from fundlake.sources.tables import read_table
 
+log = logging.getLogger("fundlake")
+
 # Date range used by the period jobs: the first quarter of 2024.
 PERIOD_START = "2024-01-01"
 PERIOD_END = "2024-03-31"
@@ -154,11 +158,22 @@ def resolve_fund_class(spark: SparkSession, d: str) -> DataFrame:
 
 
 def clean_fund_registry(spark: SparkSession, d: str) -> DataFrame:
-    return cleaning.clean_fund_registry(_registry(spark, d))
+    """The cleaned registry, written once; logs the data records read and the rows kept."""
+    rf = _registry(spark, d)
+    cleaned = stage(cleaning.clean_fund_registry(rf), new_work_dir(spark, "clean-registry"), "registry")
+    log.info("registry: %d records read, %d rows kept", rf.data().count(), cleaned.count())
+    return cleaned
 
 
 def clean_daily_reports(spark: SparkSession, d: str) -> DataFrame:
-    return cleaning.clean_daily_reports(_reports(spark, d))
+    """The cleaned daily rows, written once; logs records read and rows kept per file."""
+    rf = _reports(spark, d)
+    tagged = stage(cleaning.clean_daily_tagged(rf), new_work_dir(spark, "clean-daily"), "daily")
+    read = rf.data().groupBy("file_name").agg(F.count(F.lit(1)).alias("read"))
+    kept = tagged.groupBy("file_name").agg(F.count(F.lit(1)).alias("kept"))
+    for r in read.join(kept, "file_name", "left").orderBy("file_name").collect():
+        log.info("daily report %s: %d records read, %d rows kept", r["file_name"], r["read"], r["kept"] or 0)
+    return tagged.select(*cleaning.DAILY_COLUMNS)
 
 
 def quarantine_rejected_reports(spark: SparkSession, d: str) -> DataFrame:
@@ -331,7 +346,11 @@ def expand_report_archives(spark: SparkSession, d: str) -> DataFrame:
 
 
 def load_report_archives(spark: SparkSession, d: str) -> DataFrame:
-    return cleaning.clean_daily_reports(RawFiles(member_lines(expand_archives(read_table(spark, d, "archive_files")))))
+    """Cleaned rows of the CSV members of readable archives; unreadable archives are logged."""
+    expanded = stage(expand_archives(read_table(spark, d, "archive_files")), new_work_dir(spark, "archives"), "expanded")
+    for r in archive_errors(expanded).collect():
+        log.warning("archive %s cannot be read: %s", r["archive"], r["error"])
+    return cleaning.clean_daily_reports(RawFiles(member_lines(expanded)))
 
 
 def refresh_warehouse(spark: SparkSession, d: str) -> DataFrame:
