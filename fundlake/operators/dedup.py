@@ -1,35 +1,34 @@
 """First-row-wins de-duplication that stays cheap on hot keys.
 
-The winner of each key is found with ``min`` over a struct whose first fields
-are the ordering columns. ``min`` is combined map-side before the shuffle, so a
-key holding a large share of all rows sends one row per task, not all its rows.
+The winner of each key is the row numbered 1 in the key's order. Spark plans this
+filter as a group limit on both sides of the shuffle: each task keeps only its
+best row per key before sending, so a key holding a large share of all rows
+ships one row per task, not all its rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
+
+
+def _best(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return df.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per ``keys``: the row with the smallest ``order`` values, all columns kept.
 
     ``order`` must make rows unique within a key (e.g. file name and line number).
-    Columns keep their names and order.
     """
-    rest = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.struct(*[F.col(c) for c in [*order, *rest]]).alias("_w")
-    best = df.groupBy(*keys).agg(F.min(packed).alias("_w"))
-    return best.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in [*order, *rest]]).select(*df.columns)
+    return _best(df, keys, [F.col(c).asc() for c in order])
 
 
 def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per ``keys``: the row with the greatest ``order`` values."""
-    rest = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.struct(*[F.col(c) for c in [*order, *rest]]).alias("_w")
-    best = df.groupBy(*keys).agg(F.max(packed).alias("_w"))
-    return best.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in [*order, *rest]]).select(*df.columns)
+    return _best(df, keys, [F.col(c).desc() for c in order])
 
 
 def losers(df: DataFrame, winners: DataFrame, row_id: Sequence[str]) -> DataFrame:

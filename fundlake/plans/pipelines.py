@@ -60,7 +60,7 @@ def _gated_write(df: DataFrame, dataset: str, target: str, records_read: Callabl
         if not g["passed"]:
             _delete_own(spark, staging)
             return (dataset, read, 0, False, g["first_failure"], None)
-        rows = staged.count()
+        rows = g["records"]
         retired = f"{target.rstrip('/')}.__retired_{tag}"
         had_old = exists(spark, target)
         if had_old:
