@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, for cross-checking.
+"""SQL statements (DuckDB dialect) stating what some jobs return, for cross-checking.
 
 Each ``sql/<name>.sql`` file reads the stored tables as views named after them
 (``fund_daily``, ``fund_versions``) and computes exactly what the Spark job of the

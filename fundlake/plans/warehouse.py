@@ -154,10 +154,10 @@ def cast_overflow_rows(sources: dict[str, DataFrame]) -> DataFrame:
 def registry_changes(registry: DataFrame, dim: DataFrame) -> DataFrame:
     """How the cleaned registry differs from the stored dimension, column by column."""
     reg = registry_as_dimension(registry).select("cnpj_fundo", *DIM_FUND_ATTRIBUTES)
-    ref = fund_attributes(dim).select("cnpj_fundo", *[F.col(c).alias(f"s_{c}") for c in DIM_FUND_ATTRIBUTES])
+    latest = fund_attributes(dim).select("cnpj_fundo", *[F.col(c).alias(f"s_{c}") for c in DIM_FUND_ATTRIBUTES])
     stored_ids = dim.select("cnpj_fundo").distinct().withColumn("stored", F.lit(True))
     r = reg.select("cnpj_fundo", *[F.col(c).alias(f"n_{c}") for c in DIM_FUND_ATTRIBUTES]).withColumn("in_reg", F.lit(True))
-    both = r.join(ref.withColumn("has_current", F.lit(True)), "cnpj_fundo", "full").join(stored_ids, "cnpj_fundo", "left")
+    both = r.join(latest.withColumn("has_current", F.lit(True)), "cnpj_fundo", "full").join(stored_ids, "cnpj_fundo", "left")
     change = (
         F.when(F.col("in_reg") & F.col("stored").isNull(), F.lit("new"))
         .when(F.col("in_reg") & F.col("has_current").isNull(), F.lit("reopened"))
@@ -189,14 +189,14 @@ def scd2_apply(registry_tagged: DataFrame, dim: DataFrame, as_of: dt.date | str)
     """
     as_of_c = F.lit(str(as_of)).cast("date")
     reg = registry_as_dimension(registry_tagged)
-    ref = fund_attributes(dim).select(
-        "cnpj_fundo", F.lit(True).alias("has_ref"), *[F.col(c).alias(f"s_{c}") for c in DIM_FUND_ATTRIBUTES]
+    latest = fund_attributes(dim).select(
+        "cnpj_fundo", F.lit(True).alias("has_latest"), *[F.col(c).alias(f"s_{c}") for c in DIM_FUND_ATTRIBUTES]
     )
     r = reg.select("cnpj_fundo", "file_name", "line_no", *[F.col(c).alias(f"n_{c}") for c in DIM_FUND_ATTRIBUTES])
-    joined = r.join(broadcast_if_small(ref, ref.count()), "cnpj_fundo", "left")
-    differs = F.col("has_ref") & tracked_differ("s_", "n_")
+    joined = r.join(broadcast_if_small(latest, latest.count()), "cnpj_fundo", "left")
+    differs = F.col("has_latest") & tracked_differ("s_", "n_")
     # a version opens for new and reopened funds (no current row) and for changed ones
-    opens = joined.where(F.col("has_ref").isNull() | differs)
+    opens = joined.where(F.col("has_latest").isNull() | differs)
     opening = opens.select("cnpj_fundo", "file_name", "line_no", *[F.col(f"n_{c}").alias(c) for c in DIM_FUND_ATTRIBUTES])
     closing_ids = joined.where(differs).select("cnpj_fundo").withColumn("_close", F.lit(True))
     closed = dim.join(closing_ids, "cnpj_fundo", "left").select(

@@ -1,9 +1,9 @@
-"""Each job that has reference SQL returns exactly what DuckDB computes from the same tables."""
+"""Each job with an SQL statement returns exactly what DuckDB computes from the same tables."""
 
 import duckdb
 import pytest
 
-from fundlake.plans import jobs, reference_sql
+from fundlake.plans import jobs, sql_statements
 from helpers import multiset
 
 from conftest import DATA_ROOT
@@ -16,11 +16,11 @@ def duck(sf_dir, sql):
     return con.execute(sql).fetchall()
 
 
-@pytest.mark.parametrize("name", reference_sql.names())
+@pytest.mark.parametrize("name", sql_statements.names())
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, name, scale):
+def test_job_matches_its_sql(spark, name, scale):
     d = f"{DATA_ROOT}/{scale}"
-    expected = duck(d, reference_sql.load(name))
+    expected = duck(d, sql_statements.load(name))
     got = getattr(jobs, name)(spark, d).collect()
     assert multiset(got) == multiset(expected)
 
