@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from fundlake.functions.ids import is_valid_cnpj
 from fundlake.functions.text import PLACEHOLDER
 
 # CLASSE texts that mean "no class given"; matching is exact (case and spaces count).
@@ -63,3 +64,13 @@ def resolve_class(classe: Column, tp_fundo: Column, has_classe: Column, has_tp_f
 def fill_text_nulls(df: DataFrame, value: str = PLACEHOLDER, subset: Sequence[str] | None = None) -> DataFrame:
     """Replace remaining nulls in string columns with ``value``."""
     return df.na.fill(value, subset=list(subset) if subset else None)
+
+
+def drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop rows with a null in any of ``keys``."""
+    return df.na.drop(subset=list(keys))
+
+
+def filter_valid_cnpj(df: DataFrame, column: str = "CNPJ_FUNDO") -> DataFrame:
+    """Keep rows whose normalised id has exactly 14 digits and is not all zeros."""
+    return df.where(is_valid_cnpj(F.col(column)))

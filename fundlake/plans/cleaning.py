@@ -16,7 +16,7 @@ from fundlake.functions.dates import ISO_FORMAT, parse_date
 from fundlake.functions.ids import is_valid_cnpj, normalize_cnpj
 from fundlake.functions.numbers import MEASURE_TYPE, measure_parses, parse_measure
 from fundlake.functions.text import PLACEHOLDER
-from fundlake.operators.conform import raise_for_missing, resolve_class
+from fundlake.operators.conform import drop_null_keys, fill_text_nulls, filter_valid_cnpj, raise_for_missing, resolve_class
 from fundlake.operators.dedup import first_per_key, losers
 from fundlake.session import broadcast_if_small
 from fundlake.sources.raw_zone import REGISTRY_COLUMNS, REPORT_ID_CANDIDATES, REPORT_MEASURES, RawFiles
@@ -245,8 +245,9 @@ def clean_daily_tagged(rf: RawFiles, formats: Sequence[str] = (ISO_FORMAT,), che
     """
     if check:
         check_required_columns(report=rf)
-    typed = typed_report_rows(rf, formats).where(F.col("DT_COMPTC").isNotNull() & F.col("valid_id"))
-    rows = typed.select("file_name", "line_no", "landed_at", *DAILY_COLUMNS)
+    typed = typed_report_rows(rf, formats)
+    rows = filter_valid_cnpj(drop_null_keys(typed, ["CNPJ_FUNDO", "DT_COMPTC"]))
+    rows = rows.select("file_name", "line_no", "landed_at", *DAILY_COLUMNS)
     return first_per_key(rows, ["file_name", "CNPJ_FUNDO", "DT_COMPTC"], ["line_no"])
 
 
@@ -384,9 +385,9 @@ def clean_registry_tagged(rf: RawFiles, check: bool = True) -> DataFrame:
     """Cleaned registry rows tagged with the ``file_name, line_no`` of the kept record."""
     if check:
         check_required_columns(registry=rf)
-    rows = typed_registry_rows(rf).where("valid_id").select("file_name", "line_no", *REGISTRY_COLUMNS)
+    rows = filter_valid_cnpj(typed_registry_rows(rf)).select("file_name", "line_no", *REGISTRY_COLUMNS)
     kept = first_per_key(rows, ["CNPJ_FUNDO"], ["file_name", "line_no"])
-    return kept.na.fill(PLACEHOLDER, subset=list(REGISTRY_COLUMNS))
+    return fill_text_nulls(kept, PLACEHOLDER, REGISTRY_COLUMNS)
 
 
 def clean_fund_registry(rf: RawFiles) -> DataFrame:
