@@ -30,8 +30,9 @@ log = logging.getLogger("fundlake")
 # Date range used by the period jobs: the first quarter of 2024.
 PERIOD_START = "2024-01-01"
 PERIOD_END = "2024-03-31"
-# Funds looked up by the lookup job: written in the three ways the raw files write ids.
-LOOKUP_FUNDS = ("00.000.745/0001-53", "10011690000137", "812000138")
+# Funds looked up by the lookup job, written in the three ways the raw files write ids
+# (punctuated, bare digits, leading zeros lost).
+LOOKUP_FUNDS = ("98.765.432/0001-95", "00.000.745/0001-53", "10011690000137", "812000138")
 
 
 def _fact(spark: SparkSession, d: str) -> DataFrame:
@@ -373,3 +374,14 @@ def _warehouse_copy(spark: SparkSession, d: str, name: str, facts: bool = True)
     if facts:
         replace_dataset(_fact(spark, d), wh.path("fact_informe_diario"))
     return wh
+
+
+# --- further fund analytics -------------------------------------------------------
+
+
+def quota_reversals(spark: SparkSession, d: str) -> DataFrame:
+    return metrics.quota_reversals(_fact(spark, d))
+
+
+def monthly_organic_growth(spark: SparkSession, d: str) -> DataFrame:
+    return metrics.monthly_organic_growth(_fact(spark, d))

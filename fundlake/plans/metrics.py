@@ -301,3 +301,51 @@ def duplicate_fact_keys(fact: DataFrame) -> DataFrame:
 def dedup_fact_history(fact: DataFrame) -> DataFrame:
     """One row per fund and date, the smallest surrogate id winning; rows unchanged."""
     return one_fact_per_day(fact)
+
+
+def quota_reversals(fact: DataFrame, threshold_pct: int = 20, back_within_pct: int = 1) -> DataFrame:
+    """Quota moves of at least ``threshold_pct`` that the next report undoes.
+
+    A row is flagged when its daily return (as in the flagship, exact, 4 places) is at
+    least ``threshold_pct`` in absolute value and the fund's next quota lies within
+    ``back_within_pct`` percent of the previous one: the mark of a mistyped or zero
+    quota rather than a real move. Lag and lead share one window pass per fund.
+    """
+    w = fund_series()
+    rows = fact.select("informe_id", "cnpj_fundo", "dt_comptc", "vl_quota").select(
+        "cnpj_fundo", "dt_comptc", "vl_quota",
+        F.lag("vl_quota").over(w).alias("previous_quota"),
+        F.lead("vl_quota").over(w).alias("next_quota"),
+    )
+    ret = ratio_pct(F.col("vl_quota"), F.col("previous_quota"), 4)
+    back = F.abs(F.col("next_quota") - F.col("previous_quota")) * 100 <= F.abs(F.col("previous_quota")) * back_within_pct
+    return rows.withColumn("retorno_diario_pct", ret).where(
+        (F.abs(F.col("retorno_diario_pct")) >= threshold_pct) & back
+    ).select(
+        "cnpj_fundo", "dt_comptc", "previous_quota", "vl_quota", "next_quota",
+        F.col("retorno_diario_pct").cast("double"),
+    )
+
+
+def monthly_organic_growth(fact: DataFrame) -> DataFrame:
+    """Per fund and month: net flow as a share of the previous month's closing net assets.
+
+    One fact per fund and day counts (smallest id). The base is the closing
+    ``vl_patrim_liq`` of the fund's previous month present; the share is exact,
+    rounded half away from zero to 4 places, null for the first month or a zero or
+    null base.
+    """
+    daily = one_fact_per_day(fact.select("informe_id", "cnpj_fundo", "dt_comptc", "vl_patrim_liq", "capt_liquida_dia"))
+    g = daily.groupBy("cnpj_fundo", month_key(F.col("dt_comptc")).alias("month")).agg(
+        F.sum("capt_liquida_dia").alias("net_flow"),
+        F.max(F.struct("dt_comptc", "vl_patrim_liq")).alias("last"),
+    )
+    base = F.lag("last.vl_patrim_liq").over(Window.partitionBy("cnpj_fundo").orderBy("month"))
+    rows = g.select("cnpj_fundo", "month", F.col("net_flow").cast("decimal(28,2)").alias("net_flow"), base.alias("base_net_assets"))
+    # a flow that fits decimal(20,2) leaves the division 14 fractional digits before rounding
+    # (the wide sum type would leave 7); the wide form stays for flows beyond that
+    base_nz = F.when(F.col("base_net_assets") != 0, F.col("base_net_assets"))
+    narrow = F.try_divide(F.col("net_flow").try_cast("decimal(20,2)") * F.lit(100), base_nz)
+    wide = F.try_divide(F.col("net_flow") * F.lit(100), base_nz)
+    share = F.coalesce(F.round(narrow, 4), F.round(wide, 4))
+    return rows.select("cnpj_fundo", "month", "net_flow", "base_net_assets", share.cast("double").alias("organic_growth_pct"))
