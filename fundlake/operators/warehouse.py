@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from fundlake.functions.dates import date_key, date_parts
 from fundlake.operators.dedup import last_per_key
-from fundlake.session import broadcast_if_small
+from fundlake.session import broadcast_if_small, new_work_dir
+from fundlake.sinks.parquet import stage
 
 DIM_FUND_ATTRIBUTES = ["denom_social", "classe", "tp_fundo", "publico_alvo", "admin", "gestor", "sg_uf", "municipio"]
 
@@ -47,21 +48,22 @@ def max_key(df: DataFrame, key: str) -> int:
     return int(v) if v is not None else 0
 
 
-def assign_keys(rows: DataFrame, order: Sequence[str], base: int, key: str) -> DataFrame:
+def assign_keys(rows: DataFrame, order: Sequence[str], base: int, key: str, work_dir: str | None = None) -> DataFrame:
     """Keys ``base+1, base+2, ...`` in ``order``, gap-free, without a single-task window.
 
-    Rows are range-partitioned on ``order``; each partition's offset is the running sum
-    of the sizes of the partitions before it (a table with one row per partition),
-    and ``row_number`` within the partition adds the rest.
+    Rows are range-partitioned on ``order`` and numbered within their partition; that
+    numbering is written once (so a recomputation after a lost executor cannot pick
+    other range bounds), each partition's offset is the running sum of the sizes of
+    the partitions before it (one row per partition), and the key is base + offset +
+    number.
     """
     ranged = rows.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_part",
-        (F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).alias("_off"),
-    )
-    local = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
-    keyed = ranged.withColumn("_rn", local).join(F.broadcast(offsets), "_part")
+    numbered = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+    numbered = stage(numbered, work_dir or new_work_dir(rows.sparkSession, "keys"), "numbered")
+    sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    keyed = numbered.join(F.broadcast(offsets), "_part")
     return keyed.withColumn(key, (F.lit(base) + F.col("_off") + F.col("_rn")).cast("long")).drop("_part", "_rn", "_off")
 
 
