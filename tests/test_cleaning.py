@@ -114,3 +114,13 @@ def test_stage_audit_law(registry, reports):
     for ds, drops in (("registry", ["invalid_id", "duplicate"]), ("daily", ["invalid_id", "invalid_date", "duplicate"])):
         assert rows[(ds, "read")] == rows[(ds, "cleaned")] + sum(rows[(ds, s)] for s in drops)
     assert rows[("daily", "coerced_cells")] == 2  # "inf" and "1.234,56"
+
+
+def test_cleaning_ignores_input_partitioning_and_chunk_size(spark, sf0001):
+    from fundlake.sources.tables import read_table
+
+    lines = read_table(spark, sf0001, "report_lines")
+    base = cleaning.clean_daily_reports(RawFiles(lines))
+    shuffled = cleaning.clean_daily_reports(RawFiles(lines.repartition(7), chunk_lines=50))
+    assert base.count() == shuffled.count()
+    assert base.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(base).count() == 0
