@@ -37,16 +37,6 @@ def lowercase_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.lower() for c in df.columns])
 
 
-def select_present(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Keep the listed columns that exist, in list order."""
-    return df.select(*[n for n in names if n in df.columns])
-
-
-def add_missing_columns(df: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
-    """Add absent columns as constants; existing columns are untouched."""
-    return df.withColumns({c: v for c, v in defaults.items() if c not in df.columns})
-
-
 def resolve_class(classe: Column, tp_fundo: Column, has_classe: Column, has_tp_fundo: Column) -> Column:
     """Fund class with the fund type as fallback, per file columns present.
 

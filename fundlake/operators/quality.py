@@ -43,14 +43,6 @@ def gate(df: DataFrame, dataset: str, key: str | Column, check_duplicates: bool
     )
 
 
-def not_null_counts(df: DataFrame, table: str, columns: Sequence[str]) -> list[Column]:
-    return [
-        F.struct(F.lit(table).alias("table_name"), F.lit("not_null").alias("rule"), F.lit(c).alias("column_name"),
-                 F.count_if(F.col(c).isNull()).cast("long").alias("violations"))
-        for c in columns
-    ]
-
-
 def check_constraints(
     spark: SparkSession,
     tables: Mapping[str, DataFrame],
@@ -87,8 +79,3 @@ def check_constraints(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def status_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    """A small status table built from the outcomes of the steps of a job."""
-    return spark.createDataFrame(rows, schema)

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from fundlake.functions.dates import date_key, date_parts
+from fundlake.operators.conform import lowercase_columns
 from fundlake.operators.dedup import last_per_key
 from fundlake.session import broadcast_if_small, new_work_dir
 from fundlake.sinks.parquet import stage
@@ -83,7 +84,7 @@ def build_dim_date(spark: SparkSession, start: str | dt.date = "2024-01-01", end
 
 def registry_as_dimension(registry: DataFrame) -> DataFrame:
     """Cleaned registry columns in lower case, with the state placeholder read as 'ND'."""
-    lower = registry.toDF(*[c.lower() for c in registry.columns])
+    lower = lowercase_columns(registry)
     return lower.withColumn("sg_uf", F.when(F.col("sg_uf") == "NÃO INFORMADO", F.lit("ND")).otherwise(F.col("sg_uf")))
 
 

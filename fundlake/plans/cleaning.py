@@ -277,14 +277,6 @@ def quarantine_rejected_reports(rf: RawFiles, formats: Sequence[str] = (ISO_FORM
     )
 
 
-def report_file_counts(rf: RawFiles) -> DataFrame:
-    """Per report file: data records read and cleaned rows kept."""
-    classified = classify_report_records(rf)
-    return classified.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("rows_read"), F.count_if(F.col("reason").isNull()).alias("rows_kept")
-    )
-
-
 def cross_file_duplicates(rf: RawFiles) -> DataFrame:
     """Fund-days that survive per-file cleaning in more than one report file."""
     rows = clean_daily_tagged(rf)
@@ -344,17 +336,6 @@ def subclass_report_counts(rf: RawFiles) -> DataFrame:
     )
 
 
-def merge_latest_by_landing(rf: RawFiles) -> DataFrame:
-    """One row per fund-day from the latest-landed file (ties: greater file name)."""
-    rows = clean_daily_tagged(rf)
-    best = rows.groupBy("CNPJ_FUNDO", "DT_COMPTC").agg(
-        F.max(F.struct("landed_at", "file_name", *DAILY_MEASURES)).alias("w")
-    )
-    return best.select(
-        "CNPJ_FUNDO", "DT_COMPTC", *[F.col(f"w.{m}").alias(m) for m in DAILY_MEASURES], F.col("w.file_name").alias("FILE_NAME")
-    )
-
-
 # ---------------------------------------------------------------------------
 # Fund registry
 # ---------------------------------------------------------------------------

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from fundlake.functions.dates import month_key
 from fundlake.functions.numbers import MEASURE_TYPE
 from fundlake.operators import quality
+from fundlake.operators.conform import lowercase_columns
 from fundlake.operators.dedup import first_per_key
 from fundlake.operators.warehouse import (
     DIM_FUND_ATTRIBUTES,
@@ -97,14 +98,12 @@ def _days(start, end) -> int:
 
 def new_funds(registry: DataFrame, dim: DataFrame) -> DataFrame:
     """Cleaned registry funds whose id equals no stored version's id, in lower-case names."""
-    lower = registry.toDF(*[c.lower() for c in registry.columns])
-    return unknown_funds(lower, dim)
+    return unknown_funds(lowercase_columns(registry), dim)
 
 
 def known_fund_facts(daily: DataFrame, dim: DataFrame) -> DataFrame:
     """Processed daily rows whose fund has any stored version (semi join), lower-case names."""
-    lower = daily.toDF(*[c.lower() for c in daily.columns])
-    return known_funds(lower, dim)
+    return known_funds(lowercase_columns(daily), dim)
 
 
 def assign_surrogate_keys(new: DataFrame, dim: DataFrame, order: Sequence[str] = ("file_name", "line_no")) -> DataFrame:

@@ -79,9 +79,3 @@ def stage(df: DataFrame, work_dir: str, name: str) -> DataFrame:
 def append(df: DataFrame, path: str) -> None:
     """Append rows to a Parquet table (matched by column name, as the table is written)."""
     df.write.mode("append").parquet(path)
-
-
-def copy_dataset(spark: SparkSession, src: str, dst: str) -> int:
-    """Copy a Parquet dataset to ``dst`` (replacing it); returns the rows read back from ``dst``."""
-    replace_dataset(spark.read.parquet(src), dst)
-    return spark.read.parquet(dst).count()

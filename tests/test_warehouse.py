@@ -96,3 +96,12 @@ def test_scd2_apply_is_idempotent(spark):
     assert rows[("00000000000191", True)]["sg_uf"] == "ND"
     twice = warehouse.scd2_apply(reg, once, "2025-02-04")
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_create_star_schema_declares_tables(spark, work):
+    from fundlake.schemas import TABLES, create_star_schema
+
+    create_star_schema(spark, work)
+    for name, schema in TABLES.items():
+        assert [f.name for f in spark.table(name).schema.fields] == schema.fieldNames()
+        assert spark.table(name).count() == 0
