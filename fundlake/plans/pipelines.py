@@ -21,7 +21,7 @@ from fundlake.operators.warehouse import assign_keys, build_dim_date, known_fund
 from fundlake.plans import cleaning
 from fundlake.plans.warehouse import cast_overflow_rows, cast_to_warehouse, check_constraints
 from fundlake.schemas import DIM_DATE, DIM_FUND, FACT_INFORME
-from fundlake.sinks.parquet import append, exists, list_names, replace_dataset, stage, _rename, _delete_own
+from fundlake.sinks.parquet import _delete_own, append, exists, list_names, replace_dataset, stage, swap_in
 from fundlake.sources.raw_zone import RawFiles
 
 REGISTRY_FILE = "cad_fi_processed.parquet"
@@ -61,13 +61,7 @@ def _gated_write(df: DataFrame, dataset: str, target: str, records_read: Callabl
             _delete_own(spark, staging)
             return (dataset, read, 0, False, g["first_failure"], None)
         rows = g["records"]
-        retired = f"{target.rstrip('/')}.__retired_{tag}"
-        had_old = exists(spark, target)
-        if had_old:
-            _rename(spark, target, retired)
-        _rename(spark, staging, target)
-        if had_old:
-            _delete_own(spark, retired)
+        swap_in(spark, staging, target, tag)
         return (dataset, read, rows, True, None, None)
     except Exception as exc:  # the status reports the failure; the other dataset still runs
         return (dataset, read, 0, False, None, f"{type(exc).__name__}: {exc}"[:2000])
@@ -262,7 +256,7 @@ def backfill_by_month(
         part = daily.where(month_key(F.col("DT_COMPTC")) == m)
         status = load_star_schema(spark, registry_tagged if i == 0 else None, part, wh, work_dir, as_of)
         fact_row = status.where(F.col("table_name") == "fact_informe_diario").first()
-        spark.createDataFrame([(m,)], "month int").write.mode("overwrite").parquet(marker)
+        spark.createDataFrame([(m,)], "month int").write.mode("errorifexists").parquet(marker)
         out.append((m, int(fact_row["rows_added"]), int(fact_row["rows_after"])))
     return spark.createDataFrame(out, "month int, facts_added bigint, facts_total bigint")
 

@@ -2,8 +2,10 @@
 
 A dataset is replaced by writing it to a fresh staging folder beside the target
 and then swapping folders, so readers never see a half-written dataset and a
-stopped run leaves the previous version in place. The staging folder is created
-by the same call; nothing else is ever removed.
+stopped run leaves the previous version in place. The previous version is kept
+beside the target as ``<target>.__retired_<tag>``: removing old versions is left to
+the storage's retention rules. Only folders made by the same call (a staging
+folder of a dataset that fails its gate) are ever removed.
 """
 
 from __future__ import annotations
@@ -49,7 +51,7 @@ def replace_dataset(df: DataFrame, path: str, partition_by: list[str] | None = N
     """Write ``df`` as the new version of the dataset at ``path``; returns the rows written.
 
     The rows are written once, to a staging folder, and counted from the written files.
-    The previous version is moved aside and removed only after the new one is in place.
+    The previous version, if any, is moved aside (kept) before the new one takes its place.
     """
     spark = df.sparkSession
     tag = uuid.uuid4().hex[:12]
@@ -59,16 +61,17 @@ def replace_dataset(df: DataFrame, path: str, partition_by: list[str] | None = N
         writer = writer.partitionBy(*partition_by)
     writer.parquet(staging)
     rows = spark.read.parquet(staging).count()
-    retired = f"{path.rstrip('/')}.__retired_{tag}"
-    had_old = exists(spark, path)
-    if had_old:
-        _rename(spark, path, retired)
-    _rename(spark, staging, path)
-    if had_old:
-        _delete_own(spark, retired)
+    swap_in(spark, staging, path, tag)
     return rows
 
 
+def swap_in(spark: SparkSession, staging: str, path: str, tag: str) -> None:
+    """Put the folder ``staging`` at ``path``, moving a previous version aside (kept)."""
+    if exists(spark, path):
+        _rename(spark, path, f"{path.rstrip('/')}.__retired_{tag}")
+    _rename(spark, staging, path)
+
+
 def stage(df: DataFrame, work_dir: str, name: str) -> DataFrame:
     """Materialise ``df`` under ``work_dir`` and read it back, cutting its lineage."""
     path = f"{work_dir.rstrip('/')}/{name}-{uuid.uuid4().hex[:8]}"

@@ -69,10 +69,10 @@ class RawFiles:
         """
         if self._fields is None:
             states_path, path = f"{self._dir()}/line_states", f"{self._dir()}/records"
-            line_states(self.lines, self.chunk_lines).write.mode("overwrite").parquet(states_path)
+            line_states(self.lines, self.chunk_lines).write.mode("errorifexists").parquet(states_path)
             states = self.spark.read.parquet(states_path)
             records = records_from_states(states, chunk_entries(states))
-            with_tokens(records).write.mode("overwrite").parquet(path)
+            with_tokens(records).write.mode("errorifexists").parquet(path)
             self._fields = self.spark.read.parquet(path)
         return self._fields
 
@@ -88,7 +88,7 @@ class RawFiles:
                 F.col("h.line_no").alias("header_line"),
                 F.transform("h.tokens", unquote).alias("raw_names"),
                 F.transform(F.transform("h.tokens", unquote), normalize_header_name).alias("names"),
-            ).write.mode("overwrite").parquet(path)
+            ).write.mode("errorifexists").parquet(path)
             self._files = self.spark.read.parquet(path)
         return self._files
 
