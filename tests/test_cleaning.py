@@ -124,3 +124,28 @@ def test_cleaning_ignores_input_partitioning_and_chunk_size(spark, sf0001):
     shuffled = cleaning.clean_daily_reports(RawFiles(lines.repartition(7), chunk_lines=50))
     assert base.count() == shuffled.count()
     assert base.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(base).count() == 0
+
+
+def test_late_rows_and_subclass_counts(reports):
+    late = [(r["file_name"], r["line_no"], r["watermark"], r["days_late"]) for r in cleaning.late_report_rows(reports).collect()]
+    assert late == [("inf_202402.csv", 2, dt.date(2024, 1, 3), 1)]
+    sub = {(r["cnpj_fundo"], r["dt_comptc"]): (r["records"], r["files"], r["subclasses"])
+           for r in cleaning.subclass_report_counts(reports).collect()}
+    assert sub == {("00000000000191", dt.date(2024, 1, 2)): (3, 2, 1)}
+
+
+def test_merge_in_any_file_order_equals_one_merge(spark, work):
+    def merged(order):
+        target = f"{work}/merged_{'_'.join(order)}.parquet"
+        out = None
+        for name in order:
+            # the later file lands later, whatever the order of merging
+            landed = "2024-03-01 00:00:00" if name == "inf_202402.csv" else "2024-02-01 00:00:00"
+            out = pipelines.merge_report_corrections(spark, RawFiles(lines_table(spark, {name: REPORTS[name]}, landed)), target)
+        return sorted(map(tuple, out.collect()))
+
+    a = merged(["inf_202401.csv", "inf_202402.csv"])
+    b = merged(["inf_202402.csv", "inf_202401.csv"])
+    assert a == b
+    winners = {(r[0], r[1]): r[-1] for r in a}
+    assert winners[("00000000000191", dt.date(2024, 1, 2))] == "inf_202402.csv"
