@@ -18,12 +18,14 @@ def _best(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFr
     return df.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], descending: bool = False) -> DataFrame:
     """One row per ``keys``: the row with the smallest ``order`` values, all columns kept.
 
-    ``order`` must make rows unique within a key (e.g. file name and line number).
+    ``order`` must make rows unique within a key (e.g. file name and line number);
+    ``descending`` takes the greatest instead. Helper columns named ``_*`` are dropped.
     """
-    return _best(df, keys, [F.col(c).asc() for c in order])
+    best = _best(df, keys, [F.col(c).desc() if descending else F.col(c).asc() for c in order])
+    return best.drop(*[c for c in order if c.startswith("_")])
 
 
 def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

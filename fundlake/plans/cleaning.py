@@ -245,10 +245,19 @@ def clean_daily_tagged(rf: RawFiles, formats: Sequence[str] = (ISO_FORMAT,), che
     """
     if check:
         check_required_columns(report=rf)
+    return first_per_key(valid_report_rows(rf, formats), ["file_name", "CNPJ_FUNDO", "DT_COMPTC"], ["line_no"])
+
+
+def valid_report_rows(rf: RawFiles, formats: Sequence[str] = (ISO_FORMAT,)) -> DataFrame:
+    """Typed report rows with a date and a valid id, before any de-duplication.
+
+    Columns: ``file_name, line_no, landed_at`` and the cleaned columns. A winner chosen
+    over these rows by an order that starts with the file (or its landing) and ends with
+    the line number is also its file's first row, so one pass replaces two.
+    """
     typed = typed_report_rows(rf, formats)
     rows = filter_valid_cnpj(drop_null_keys(typed, ["CNPJ_FUNDO", "DT_COMPTC"]))
-    rows = rows.select("file_name", "line_no", "landed_at", *DAILY_COLUMNS)
-    return first_per_key(rows, ["file_name", "CNPJ_FUNDO", "DT_COMPTC"], ["line_no"])
+    return rows.select("file_name", "line_no", "landed_at", *DAILY_COLUMNS)
 
 
 def clean_daily_reports(rf: RawFiles, formats: Sequence[str] = (ISO_FORMAT,)) -> DataFrame:

@@ -42,8 +42,12 @@ class LoadRejected(RuntimeError):
 
 
 def processed_daily(report: RawFiles) -> DataFrame:
-    """One cleaned row per fund and day over all files: the smallest file name wins."""
-    rows = cleaning.clean_daily_tagged(report)
+    """One cleaned row per fund and day over all files: the smallest file name wins.
+
+    Within that file its first row wins, as in per-file cleaning; one shuffle does both.
+    """
+    cleaning.check_required_columns(report=report)
+    rows = cleaning.valid_report_rows(report)
     return first_per_key(rows, ["CNPJ_FUNDO", "DT_COMPTC"], ["file_name", "line_no"]).select(*cleaning.DAILY_COLUMNS)
 
 
@@ -272,7 +276,13 @@ def merge_report_corrections(spark: SparkSession, report: RawFiles, target: str)
     The target keeps ``FILE_NAME`` and ``LANDED_AT`` of each winning row, so merges
     can run file by file in any order and repeat without changing the result.
     """
-    incoming = cleaning.clean_daily_tagged(report).select(
+    cleaning.check_required_columns(report=report)
+    # per pair: the latest-landed file (ties: greater name), and within it the first line
+    latest = first_per_key(
+        cleaning.valid_report_rows(report).withColumn("_neg_line", -F.col("line_no")),
+        ["CNPJ_FUNDO", "DT_COMPTC"], ["landed_at", "file_name", "_neg_line"], descending=True,
+    )
+    incoming = latest.select(
         *cleaning.DAILY_COLUMNS, F.col("file_name").alias("FILE_NAME"), F.col("landed_at").alias("LANDED_AT")
     )
     if exists(spark, target):
