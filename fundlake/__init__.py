@@ -14,7 +14,7 @@ Layout:
 * ``operators``  -- ``DataFrame -> DataFrame`` steps (conforming, de-duplication,
   quality gates, windows, warehouse joins and keys).
 * ``plans``      -- the jobs composed from them; ``plans.jobs`` holds one
-  ``(spark, tables_dir)`` entry per job.
+  ``(spark, tables_dir)`` function per job.
 * ``streaming``  -- incremental ingestion with Structured Streaming.
 """
 

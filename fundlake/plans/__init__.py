@@ -1 +1 @@
-"""Jobs: cleaning, analytics, warehouse loads and end-to-end entry points."""
+"""Jobs: cleaning, analytics, warehouse loads and end-to-end pipelines."""

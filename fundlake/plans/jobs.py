@@ -1,13 +1,12 @@
-"""One entry per job: ``job(spark, tables_dir) -> DataFrame``.
+"""Every job as a function of ``(spark, tables_dir)`` returning a DataFrame.
 
 ``tables_dir`` is a folder holding the raw line tables (``registry_lines``,
 ``report_lines``, ``archive_files``) and the stored warehouse tables
 (``fund_versions``, ``fund_daily``) as ``<name>.parquet``. Jobs that write
 (processing, loading, layout, streaming) work in a fresh folder below the
 session's ``spark.checkpoint.dir``, so stored inputs are never altered.
-Parameters that the entries fix (date ranges, fund lists) are the defaults
-of the underlying functions' callers here and can be changed by calling those
-functions directly.
+The date ranges and fund lists these functions use are the module constants
+below; the DataFrame-level functions they call take any others.
 """
 
 from __future__ import annotations
