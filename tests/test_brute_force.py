@@ -113,7 +113,7 @@ def clean_registry(files):
     for name in sorted(files):
         records = files[name]
         names = header(records[0])
-        for pos, rec in enumerate(records[1:]):
+        for rec in records[1:]:
             c = cnpj(cell(rec, names, "CNPJ_FUNDO")[0])
             if not valid(c) or c in best:
                 continue
@@ -150,3 +150,46 @@ def test_clean_fund_registry_matches_plain_python(spark, scale):
     expected = clean_registry(files_of(os.path.join(d, "registry_lines.parquet")))
     got = cleaning.clean_fund_registry(RawFiles(read_table(spark, d, "registry_lines"))).collect()
     assert as_counter(got) == as_counter(expected)
+
+
+def numbered_records(path):
+    """Per file, its records with the line number each starts on."""
+    by_file = defaultdict(list)
+    for r in pq.read_table(path).to_pylist():
+        by_file[r["file_name"]].append((r["line_no"], r["line"]))
+    out = {}
+    for name, rows in by_file.items():
+        rows.sort()
+        first = rows[0][0]
+        text = "\n".join(bytes(b).decode("latin-1").removesuffix("\r") for _, b in rows)
+        reader = csv.reader(io.StringIO(text), delimiter=";", quotechar='"')
+        recs = []
+        while True:
+            start = reader.line_num + first
+            try:
+                rec = next(reader)
+            except StopIteration:
+                break
+            if rec:
+                recs.append((start, rec))
+        out[name] = recs
+    return out
+
+
+def test_report_quarantine_matches_plain_python(spark):
+    d = os.path.join(DATA_ROOT, "sf0.01")
+    expected = []
+    for name, recs in numbered_records(os.path.join(d, "report_lines.parquet")).items():
+        names = header(recs[0][1])
+        idc = next((c for c in ("CNPJ_FUNDO", "CNPJ_FUNDO_CLASSE", "CNPJ_FUNDO_EXCL") if c in names), None)
+        seen = set()
+        for line_no, rec in recs[1:]:
+            raw_id, raw_date = cell(rec, names, idc)[0], cell(rec, names, "DT_COMPTC")[0]
+            c, day = cnpj(raw_id), date(raw_date)
+            reason = "invalid_date" if day is None else "invalid_id" if not valid(c) else "duplicate" if (c, day) in seen else None
+            if reason:
+                expected.append((name, line_no, raw_id, raw_date, reason))
+            else:
+                seen.add((c, day))
+    got = cleaning.quarantine_rejected_reports(RawFiles(read_table(spark, d, "report_lines"))).collect()
+    assert Counter(map(tuple, got)) == Counter(expected)
