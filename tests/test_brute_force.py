@@ -193,3 +193,46 @@ def test_report_quarantine_matches_plain_python(spark):
                 seen.add((c, day))
     got = cleaning.quarantine_rejected_reports(RawFiles(read_table(spark, d, "report_lines"))).collect()
     assert Counter(map(tuple, got)) == Counter(expected)
+
+
+def test_registry_quarantine_matches_plain_python(spark):
+    d = os.path.join(DATA_ROOT, "sf0.01")
+    expected, seen = [], set()
+    recs_by_file = numbered_records(os.path.join(d, "registry_lines.parquet"))
+    for name in sorted(recs_by_file):
+        recs = recs_by_file[name]
+        names = header(recs[0][1])
+        for line_no, rec in recs[1:]:
+            raw = cell(rec, names, "CNPJ_FUNDO")[0]
+            c = cnpj(raw)
+            reason = "invalid_id" if not valid(c) else "duplicate" if c in seen else None
+            if reason:
+                expected.append((name, line_no, raw, c, reason))
+            else:
+                seen.add(c)
+    got = cleaning.quarantine_rejected_registry(RawFiles(read_table(spark, d, "registry_lines"))).collect()
+    assert Counter(map(tuple, got)) == Counter(expected)
+
+
+def test_coerced_measures_match_plain_python(spark):
+    d = os.path.join(DATA_ROOT, "sf0.01")
+    expected = []
+    for name, records in files_of(os.path.join(d, "report_lines.parquet")).items():
+        names = header(records[0])
+        data = records[1:]
+        for m in MEASURES:
+            if m not in names:
+                continue
+            cells = [cell(rec, names, m)[0] for rec in data]
+            nulls = sum(v is None for v in cells)
+            coerced = sum(1 for v in cells if v is not None and measure(v) == 0 and not _parses(v))
+            expected.append((name, m, len(data), nulls, coerced))
+    got = cleaning.coerced_measures(RawFiles(read_table(spark, d, "report_lines"))).collect()
+    assert Counter(map(tuple, got)) == Counter(expected)
+
+
+def _parses(v):
+    t = v.replace(",", ".").strip(" ")
+    if not NUMBER.match(t):
+        return False
+    return abs(Decimal(t).quantize(Q12, rounding=ROUND_HALF_UP)) < LIMIT
