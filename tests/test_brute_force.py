@@ -236,3 +236,61 @@ def _parses(v):
     if not NUMBER.match(t):
         return False
     return abs(Decimal(t).quantize(Q12, rounding=ROUND_HALF_UP)) < LIMIT
+
+
+def tagged_daily(path):
+    """Cleaned report rows with file, first line and landing time, in plain Python."""
+    landed = {r["file_name"]: r["landed_at"] for r in pq.read_table(path, columns=["file_name", "landed_at"]).to_pylist()}
+    rows, valid_rows = [], []
+    for name, recs in numbered_records(path).items():
+        names = header(recs[0][1])
+        idc = next((c for c in ("CNPJ_FUNDO", "CNPJ_FUNDO_CLASSE", "CNPJ_FUNDO_EXCL") if c in names), None)
+        seen = set()
+        for line_no, rec in recs[1:]:
+            c, day = cnpj(cell(rec, names, idc)[0]), date(cell(rec, names, "DT_COMPTC")[0])
+            if day is None or not valid(c):
+                continue
+            sub = cell(rec, names, "ID_SUBCLASSE")[0]
+            valid_rows.append((name, c, day, sub))
+            if (c, day) in seen:
+                continue
+            seen.add((c, day))
+            vals = tuple(measure(cell(rec, names, m)[0]) if m in names else Decimal(0) for m in MEASURES)
+            rows.append((name, line_no, landed[name], c, day, vals + (vals[3] - vals[4],)))
+    return rows, valid_rows
+
+
+def test_report_diagnostics_match_plain_python(spark):
+    d = os.path.join(DATA_ROOT, "sf0.01")
+    rows, valid_rows = tagged_daily(os.path.join(d, "report_lines.parquet"))
+    rf = RawFiles(read_table(spark, d, "report_lines"))
+
+    by_pair = defaultdict(list)
+    for name, _, _, c, day, vals in rows:
+        by_pair[(c, day)].append((name, vals))
+    dups = {(c, day): (sorted({f for f, _ in v}), len(v), len({x for _, x in v}) == 1)
+            for (c, day), v in by_pair.items() if len({f for f, _ in v}) >= 2}
+    got = {(r["cnpj_fundo"], r["dt_comptc"]): (r["files"], r["copies"], r["same_values"])
+           for r in cleaning.cross_file_duplicates(rf).collect()}
+    assert got == dups
+
+    order = sorted({(landed, name) for name, _, landed, _, _, _ in rows})
+    file_max = defaultdict(lambda: None)
+    for name, _, _, _, day, _ in rows:
+        file_max[name] = day if file_max[name] is None else max(file_max[name], day)
+    marks, running = {}, None
+    for _, name in order:
+        marks[name] = running
+        running = file_max[name] if running is None else max(running, file_max[name])
+    late = {(name, line_no): (marks[name] - day).days for name, line_no, _, _, day, _ in rows
+            if marks[name] is not None and day < marks[name]}
+    got_late = {(r["file_name"], r["line_no"]): r["days_late"] for r in cleaning.late_report_rows(rf).collect()}
+    assert got_late == late
+
+    groups = defaultdict(list)
+    for name, c, day, sub in valid_rows:
+        groups[(c, day)].append((name, sub))
+    subs = {k: (len(v), len({f for f, _ in v}), len({s for _, s in v if s is not None})) for k, v in groups.items() if len(v) > 1}
+    got_subs = {(r["cnpj_fundo"], r["dt_comptc"]): (r["records"], r["files"], r["subclasses"])
+                for r in cleaning.subclass_report_counts(rf).collect()}
+    assert got_subs == subs
