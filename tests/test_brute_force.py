@@ -294,3 +294,71 @@ def test_report_diagnostics_match_plain_python(spark):
     got_subs = {(r["cnpj_fundo"], r["dt_comptc"]): (r["records"], r["files"], r["subclasses"])
                 for r in cleaning.subclass_report_counts(rf).collect()}
     assert got_subs == subs
+
+
+def test_raw_text_queries_match_plain_python(spark):
+    d = os.path.join(DATA_ROOT, "sf0.01")
+    reg_path, rep_path = os.path.join(d, "registry_lines.parquet"), os.path.join(d, "report_lines.parquet")
+    reg_recs, rep_recs = numbered_records(reg_path), numbered_records(rep_path)
+    reg, rep = RawFiles(read_table(spark, d, "registry_lines")), RawFiles(read_table(spark, d, "report_lines"))
+
+    scanned = Counter()
+    for recs in (reg_recs, rep_recs):
+        for name, rs in recs.items():
+            for i, (line_no, rec) in enumerate(rs):
+                fields = tuple(rec) if i == 0 else tuple(None if v in NA else v for v in rec)
+                scanned[(name, line_no, i == 0, fields)] += 1
+    got = Counter((r["file_name"], r["line_no"], r["is_header"], tuple(r["fields"]))
+                  for r in reg.records.unionByName(rep.records).collect())
+    assert got == scanned
+
+    heads = {(name, i + 1, raw, header([raw])[0]) for recs in (reg_recs, rep_recs)
+             for name, rs in recs.items() for i, raw in enumerate(rs[0][1])}
+    got_heads = {tuple(r) for r in cleaning.header_names(reg).unionByName(cleaning.header_names(rep)).collect()}
+    assert got_heads == heads
+
+    ids, dates, id_cols = Counter(), set(), {}
+    for name, rs in rep_recs.items():
+        names = header(rs[0][1])
+        idc = next((c for c in ("CNPJ_FUNDO", "CNPJ_FUNDO_CLASSE", "CNPJ_FUNDO_EXCL") if c in names), None)
+        id_cols[name] = (idc, names.index(idc) + 1 if idc else None)
+        for _, rec in rs[1:]:
+            ids[cell(rec, names, idc)[0]] += 1
+            dates.add(cell(rec, names, "DT_COMPTC")[0])
+    assert {r["file_name"]: (r["id_column"], r["position"]) for r in cleaning.resolve_id_column(rep).collect()} == id_cols
+    reg_ids = Counter()
+    for name, rs in reg_recs.items():
+        names = header(rs[0][1])
+        for _, rec in rs[1:]:
+            reg_ids[cell(rec, names, "CNPJ_FUNDO")[0]] += 1
+    norm = {(raw, cnpj(raw), valid(cnpj(raw))) for raw in set(ids) | set(reg_ids)}
+    assert {tuple(r) for r in cleaning.normalize_cnpj_values(rep, reg).collect()} == norm
+    assert {tuple(r) for r in cleaning.parse_report_dates(rep).collect()} == {(raw, date(raw)) for raw in dates}
+    assert cleaning.missing_columns(rep, reg).count() == 0
+
+    def gate_row(keys, dataset, dup_check):
+        n, nulls = sum(keys.values()), keys.get(None, 0)
+        dup = n - len(keys)
+        fail = "empty" if n == 0 else "null_keys" if nulls else "duplicate_keys" if dup_check and dup else None
+        return (dataset, n, nulls, dup, fail is None, fail)
+
+    from fundlake.operators.quality import gate
+
+    got_gates = {tuple(gate(cleaning.raw_registry_cells(reg), "Cadastro Fundos", "CNPJ_FUNDO").first()),
+                 tuple(gate(cleaning.raw_report_cells(rep), "Informe Diário", "CNPJ_FUNDO").first())}
+    assert got_gates == {gate_row(reg_ids, "Cadastro Fundos", True), gate_row(ids, "Informe Diário", False)}
+
+    classes = set()
+    for name, rs in reg_recs.items():
+        names = header(rs[0][1])
+        for line_no, rec in rs[1:]:
+            c, has_c = cell(rec, names, "CLASSE")
+            t, has_t = cell(rec, names, "TP_FUNDO")
+            if has_c and has_t:
+                k = t if c is None or c in ("", "ND", PLACEHOLDER, "NONE", "nan") else c
+            elif not has_c:
+                k = t if has_t else PLACEHOLDER
+            else:
+                k = c
+            classes.add((name, line_no, c, t, PLACEHOLDER if k is None else k))
+    assert {tuple(r) for r in cleaning.resolve_fund_class(reg).collect()} == classes
