@@ -362,3 +362,22 @@ def test_raw_text_queries_match_plain_python(spark):
                 k = c
             classes.add((name, line_no, c, t, PLACEHOLDER if k is None else k))
     assert {tuple(r) for r in cleaning.resolve_fund_class(reg).collect()} == classes
+
+
+def test_cross_file_winners_match_plain_python(spark, work):
+    from fundlake.plans import pipelines
+
+    d = os.path.join(DATA_ROOT, "sf0.01")
+    rows, _ = tagged_daily(os.path.join(d, "report_lines.parquet"))
+    first, latest = {}, {}
+    for name, line_no, landed, c, day, vals in rows:
+        k = (c, day)
+        if k not in first or (name, line_no) < first[k][0]:
+            first[k] = ((name, line_no), vals)
+        if k not in latest or (landed, name) > latest[k][0]:
+            latest[k] = ((landed, name), vals)
+    rf = RawFiles(read_table(spark, d, "report_lines"))
+    got = as_counter(pipelines.processed_daily(rf).collect())
+    assert got == as_counter((c, day, *v) for (c, day), (_, v) in first.items())
+    merged = pipelines.merge_report_corrections(spark, rf, f"{work}/merged.parquet").collect()
+    assert as_counter(merged) == as_counter((c, day, *v, k[1]) for (c, day), (k, v) in latest.items())
