@@ -22,6 +22,11 @@ from fundlake.llm.staging import WorkTables
 from fundlake.llm.words import mix, slices, span_hashes, words_of
 
 
+# The first filter reads one more shingle of a set for every so many that it has, and
+# asks that as many more be shared.
+SLACK = 12
+
+
 def _needed(sizes: int, percent: int) -> int:
     """Least overlap of two linked sets whose sizes add up to ``sizes``."""
     return -(-percent * sizes // (100 + percent))
@@ -39,7 +44,7 @@ def _partners(n: int, percent: int) -> range:
 
 def _slack(n: int) -> int:
     """Shared shingles that the first filter asks of a set of ``n`` beyond the first."""
-    return n // 20
+    return n // SLACK
 
 
 def subset_count(n: int, percent: int) -> int:
@@ -179,14 +184,15 @@ def _possible_sets(signatures: DataFrame, percent: int) -> DataFrame:
     entries = known.join(first, ["set_id", "doc_id"], "left_semi").select("set_id", "n_shingles", F.explode("prefix").alias("shingle"))
     common = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
     hits = entries.join(common, "shingle", "left_semi").groupBy("set_id", "n_shingles").agg(F.count(F.lit(1)).alias("hits"))
-    return hits.where(f"hits > {_own_column('n_shingles', percent)} div 20").join(first, "set_id").select("set_id", "doc_id")
+    return hits.where(f"hits > {_own_column('n_shingles', percent)} div {SLACK}").join(first, "set_id").select("set_id", "doc_id")
 
 
 def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
     """Inverted-list entries of each set's prefix, with the rarest shingles first.
 
-    ``shared`` counts the shingles that any other set has too. It bounds every overlap,
-    and a set with too few is linked to nothing.
+    ``shared`` counts the shingles, from this one on, that any other set has too. It
+    bounds the overlap with a set for which this is the first in common, and a set with
+    too few is linked to nothing.
     """
     entries = sets.select("set_id", F.size("shingles").cast("long").alias("n"), F.explode("shingles").alias("shingle"))
     common = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
@@ -198,8 +204,8 @@ def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
     )
     own = _own_column("n", percent)
     return ranked.where(f"shared >= {own}").selectExpr(
-        "set_id", "n", "shared", f"explode(slice(ranked.shingle, 1, int(shared - {own} + 1))) as shingle"
-    )
+        "set_id", "n", "shared", f"posexplode(slice(ranked.shingle, 1, int(shared - {own} + 1))) as (place, shingle)"
+    ).selectExpr("set_id", "n", "shared - place as shared", "shingle")
 
 
 def _bounded(pairs: DataFrame, percent: int) -> DataFrame:
@@ -268,12 +274,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         docs.mapInArrow(_signatures(width, percent), "doc_id long, n_shingles long, set_id long, prefix array<long>"),
     )
     survivors = work.write("survivors", _possible_sets(signatures, percent))
+    nodes = work.write("nodes", signatures.select("doc_id", "n_shingles", "set_id"))
+    work.drop("signatures")
     sets = work.write("sets", docs.join(survivors, "doc_id").select("set_id", "text").mapInArrow(_wanted_sets(width), "set_id long, shingles array<long>"))
     roots = _link(sets, work, percent)
 
-    nodes = signatures.select("doc_id", "n_shingles", "set_id").join(
-        roots.select(F.col("node").alias("set_id"), "root"), "set_id", "left"
-    )
+    nodes = nodes.join(roots.select(F.col("node").alias("set_id"), "root"), "set_id", "left")
     nodes = nodes.withColumn("root", F.coalesce("root", "set_id"))
     lowest = nodes.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("low"))
     return nodes.join(lowest, "root", "left").select(
