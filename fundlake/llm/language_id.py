@@ -125,8 +125,8 @@ def train(labelled: DataFrame, rows_per_language: int = 500, buckets: int = 1 <<
     """Learns from ``labelled(text, lang)``; rows without text or lang are passed over.
 
     Document frequencies cover all rows. The weights are fitted where the job starts, on
-    a pseudorandom choice of about ``rows_per_language`` texts of each language. Raises
-    ValueError where no row can be learnt from.
+    a pseudorandom choice of about ``rows_per_language`` texts of each language. Without
+    a row to learn from, the model knows no language.
     """
     labelled = labelled.where("text is not null and lang is not null").select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
     counts = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}

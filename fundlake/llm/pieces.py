@@ -89,7 +89,7 @@ class ScoreTrie:
     length before the last piece. Beyond ``max_nodes`` the trie starts anew.
     """
 
-    def __init__(self, vocabulary: Vocabulary, max_nodes: int = 600_000):
+    def __init__(self, vocabulary: Vocabulary, max_nodes: int = 1_000_000):
         self.vocabulary = vocabulary
         self.max_nodes = max_nodes
         self.endings = _endings(vocabulary.scores)
@@ -147,7 +147,7 @@ class Remembered(dict):
     Words in use pass from one generation to the next, so that rare ones alone are lost.
     """
 
-    def __init__(self, compute, size: int = 200_000):
+    def __init__(self, compute, size: int = 400_000):
         super().__init__()
         self.compute, self.size, self.older = compute, size, {}
 

@@ -25,14 +25,14 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LENGTH = 3
 DECAY = 0.5
 PIECE = 32
-EDGES = string.punctuation
+MARKS = str.maketrans("", "", string.punctuation)
 PADDING = 0xFFFFFFFF
 ALIKE = 0.5
 
 
 def words_in(text: str | None) -> list[str]:
-    """Lower-case words without punctuation at their ends; very long ones in overlapping pieces."""
-    words = [w.strip(EDGES) for w in WORD.findall(text.lower())] if text else []
+    """Lower-case words without the punctuation at or in them; very long ones in overlapping pieces."""
+    words = WORD.findall(text.lower().translate(MARKS)) if text else []
     if any(len(w) > PIECE for w in words):
         words = [w[i : i + PIECE] for w in words for i in range(0, max(1, len(w) - PIECE // 2), PIECE // 2)]
     return words
