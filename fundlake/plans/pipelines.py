@@ -51,10 +51,10 @@ def processed_daily(report: RawFiles) -> DataFrame:
     return first_per_key(rows, ["CNPJ_FUNDO", "DT_COMPTC"], ["file_name", "line_no"]).select(*cleaning.DAILY_COLUMNS)
 
 
-def _gated_write(df: DataFrame, dataset: str, target: str, records_read: Callable[[], int]) -> tuple:
-    spark = df.sparkSession
+def _gated_write(spark: SparkSession, cleaned: Callable[[], DataFrame], dataset: str, target: str, records_read: Callable[[], int]) -> tuple:
     read = None
     try:
+        df = cleaned()
         read = records_read()
         tag = uuid.uuid4().hex[:12]
         staging = f"{target.rstrip('/')}.__staging_{tag}"
@@ -68,7 +68,7 @@ def _gated_write(df: DataFrame, dataset: str, target: str, records_read: Callabl
         swap_in(spark, staging, target, tag)
         return (dataset, read, rows, True, None, None)
     except Exception as exc:  # the status reports the failure; the other dataset still runs
-        return (dataset, read, 0, False, None, f"{type(exc).__name__}: {exc}"[:2000])
+        return (dataset, read, 0, False, None, f"{type(exc).__name__}: {exc}")
 
 
 def process_raw_zone(spark: SparkSession, registry: RawFiles, report: RawFiles, processed_dir: str) -> DataFrame:
@@ -79,8 +79,8 @@ def process_raw_zone(spark: SparkSession, registry: RawFiles, report: RawFiles,
     """
     out = processed_dir.rstrip("/")
     rows = [
-        _gated_write(cleaning.clean_fund_registry(registry), REGISTRY_DATASET, f"{out}/{REGISTRY_FILE}", lambda: registry.data().count()),
-        _gated_write(processed_daily(report), DAILY_DATASET, f"{out}/{DAILY_FILE}", lambda: report.data().count()),
+        _gated_write(spark, lambda: cleaning.clean_fund_registry(registry), REGISTRY_DATASET, f"{out}/{REGISTRY_FILE}", lambda: registry.data().count()),
+        _gated_write(spark, lambda: processed_daily(report), DAILY_DATASET, f"{out}/{DAILY_FILE}", lambda: report.data().count()),
     ]
     return spark.createDataFrame(rows, PROCESS_SCHEMA)
 
@@ -245,22 +245,17 @@ def backfill_by_month(
 ) -> DataFrame:
     """Load the processed daily rows one calendar month at a time, in ascending order.
 
-    A marker per finished month lets a restart resume at the first month not yet
-    loaded; the anti join on stored fund-days makes any repeat add nothing.
+    New funds are loaded with the first month. Stored fund-days are skipped by every
+    load, so that a repeated backfill adds late rows and nothing else.
     """
     months = [r[0] for r in daily.select(month_key(F.col("DT_COMPTC")).alias("m")).distinct().orderBy("m").collect()]
-    marks = f"{wh.root.rstrip('/')}/_backfill"
     out = []
     for i, m in enumerate(months):
-        marker = f"{marks}/month={m}"
-        if exists(spark, marker):
-            total = wh.read(spark, "fact_informe_diario").count()
-            out.append((m, 0, total))
-            continue
-        part = daily.where(month_key(F.col("DT_COMPTC")) == m)
+        first = dt.date(m // 100, m % 100, 1)
+        after = (first + dt.timedelta(days=32)).replace(day=1)
+        part = daily.where((F.col("DT_COMPTC") >= F.lit(first)) & (F.col("DT_COMPTC") < F.lit(after)))
         status = load_star_schema(spark, registry_tagged if i == 0 else None, part, wh, work_dir, as_of)
         fact_row = status.where(F.col("table_name") == "fact_informe_diario").first()
-        spark.createDataFrame([(m,)], "month int").write.mode("errorifexists").parquet(marker)
         out.append((m, int(fact_row["rows_added"]), int(fact_row["rows_after"])))
     return spark.createDataFrame(out, "month int, facts_added bigint, facts_total bigint")
 
@@ -345,5 +340,5 @@ def refresh_warehouse(
         facts = [r for r in load if r["table_name"] == "fact_informe_diario"][0]["rows_added"]
         stages.append(("load", True, facts, None))
     except Exception as exc:  # reported in the stage row; nothing was appended
-        stages.append(("load", False, 0, f"{type(exc).__name__}: {exc}"[:2000]))
+        stages.append(("load", False, 0, f"{type(exc).__name__}: {exc}"))
     return spark.createDataFrame(stages, "stage string, ok boolean, rows bigint, error string")

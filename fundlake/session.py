@@ -25,12 +25,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     Work tables and streaming checkpoints live under it, so they survive the loss
     of any executor. When the session names none, the folder ``_checkpoints``
     below the session's table warehouse (``spark.sql.warehouse.dir``, shared by
-    the cluster's tables) is used and recorded in the session.
+    the cluster's tables) is used.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 

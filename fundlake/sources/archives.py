@@ -86,10 +86,15 @@ def expand_archives(archives: DataFrame) -> DataFrame:
 
 
 def member_lines(expanded: DataFrame) -> DataFrame:
-    """Member lines shaped like a raw line table: each member is a report file."""
-    return expanded.where(F.col("error").isNull()).select(
-        F.col("member").alias("file_name"), "line_no", "line", "landed_at"
-    )
+    """Lines of CSV members shaped like a raw line table, each member being a file of its own.
+
+    A file is named by its member path. Where several archives hold members of one name,
+    the archive's name follows, so that they stay apart.
+    """
+    lines = expanded.where(F.col("error").isNull() & F.lower("member").endswith(".csv"))
+    shared = lines.groupBy("member").agg((F.min("archive") < F.max("archive")).alias("shared"))
+    name = F.when(F.col("shared"), F.concat_ws("@", "member", "archive")).otherwise(F.col("member"))
+    return lines.join(shared, "member").select(name.alias("file_name"), "line_no", "line", "landed_at")
 
 
 def archive_errors(expanded: DataFrame) -> DataFrame:

@@ -9,9 +9,10 @@ The decode shuffles the lines once, however large a single file is:
 
 1. ``line_states``: lines are hash-partitioned by (file, chunk), a chunk being
    ``chunk_lines`` consecutive line numbers, so no task holds more than one chunk
-   of a file; one window per chunk keeps the running quote parity from its start;
-2. ``chunk_entries``: the chunks' parities, aggregated and summed over the earlier
-   chunks of each file (a small window), give the quote state at each chunk's start;
+   of a file. How a line ends, inside quotes or not, is found for both ways it may
+   start, and one window per chunk chains that from the chunk's start;
+2. ``chunk_entries``: the chunks' last lines, chained over the earlier chunks of each
+   file (a small window), give the quote state at each chunk's start;
 3. ``records_from_states``: each line's state at start and end follows. Lines that
    hold a whole record pass straight on; only the lines of multi-line records
    (rare) take a small branch that finds each line's record start across chunk
@@ -31,9 +32,15 @@ ENCODING = "ISO-8859-1"
 SEPARATOR = ";"
 QUOTE = '"'
 
-# One field: a quoted text (doubled quotes inside) or a run of non-separators,
+# One field: a text wrapped in quotes (doubled quotes inside) or a run of non-separators,
 # starting at the beginning of the record or right after a separator.
-FIELD_PATTERN = r'(?<=^|;)("(?:[^"]|"")*"|[^;]*)'
+QUOTED = r'(?:[^"]++|"")*+'
+FIELD_PATTERN = rf'(?<=^|;)("{QUOTED}"(?=;|\z)|[^;]*)'
+
+# The rest of a line, from the start of a field, that ends inside a quoted one.
+OPENS = rf'(?:(?:"{QUOTED}"[^;]*+|[^";][^;]*+)?;)*+"{QUOTED}\z'
+OPEN_FROM_OUTSIDE = rf"\A{OPENS}"
+OPEN_FROM_INSIDE = rf'\A{QUOTED}(?:\z|"[^;]*+;{OPENS})'
 
 
 def decode_line(line: Column) -> Column:
@@ -42,8 +49,21 @@ def decode_line(line: Column) -> Column:
     return F.regexp_replace(text, "\r\\z", "")
 
 
-def _quote_parity(text: Column) -> Column:
-    return ((F.length(text) - F.length(F.replace(text, F.lit(QUOTE), F.lit("")))) % 2).cast("int")
+def _chained(df: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """Chains ``if_out`` and ``if_in``, each row's end state by how it starts, along ``order``.
+
+    They become the state after the row by how the first row of ``keys`` starts, and
+    ``start_if_out`` and ``start_if_in`` the state before it. The last row whose end does
+    not depend on its start settles the state; rows after it keep it or turn it around.
+    """
+    along = Window.partitionBy(*keys).orderBy(order)
+    upto = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    turned = df.withColumn("turns", F.sum(F.when(F.col("if_out") > F.col("if_in"), 1).otherwise(0)).over(upto))
+    settled = F.when(F.col("if_out") == F.col("if_in"), F.struct("if_out", "turns"))
+    last = turned.withColumn("settled", F.last(settled, ignorenulls=True).over(upto))
+    after = lambda start: F.pmod(F.coalesce(F.col("settled.if_out") + F.col("turns") - F.col("settled.turns"), F.col("turns") + start), F.lit(2)).cast("int")
+    states = last.withColumns({"if_out": after(0), "if_in": after(1)}).drop("turns", "settled")
+    return states.withColumns({f"start_{c}": F.lag(c, 1, default).over(along) for c, default in (("if_out", 0), ("if_in", 1))})
 
 
 def split_tokens(text: Column) -> Column:
@@ -74,36 +94,35 @@ def null_na_fields(fields: Column) -> Column:
 
 
 def line_states(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
-    """Per line: its text, quote parity ``q`` and the quote parity from its chunk's start.
+    """Per line: its text, and the quote states around it for both states its chunk may start in.
 
-    The only shuffle of the decode: lines are hash-partitioned by (file, chunk) and one
-    window per chunk, ordered by line number, keeps the running parity ``local_end``.
+    The only shuffle of the decode: lines are hash-partitioned by (file, chunk), and
+    windows per chunk, ordered by line number, chain the states.
     """
-    in_chunk = Window.partitionBy("file_name", "chunk").orderBy("line_no")
-    running = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
+    states = (
         lines.select("file_name", "line_no", "landed_at", decode_line(F.col("line")).alias("text"))
-        .withColumn("q", _quote_parity(F.col("text")))
+        .withColumn("if_out", F.col("text").rlike(OPEN_FROM_OUTSIDE).cast("int"))
+        .withColumn("if_in", F.col("text").rlike(OPEN_FROM_INSIDE).cast("int"))
         .withColumn("chunk", F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("long"))
-        .withColumn("local_end", (F.sum("q").over(running) % 2).cast("int"))
     )
+    return _chained(states, ["file_name", "chunk"], "line_no")
 
 
 def chunk_entries(states: DataFrame) -> DataFrame:
-    """Per (file, chunk): the quote state at its first line, from the parities of earlier chunks."""
-    parity = states.groupBy("file_name", "chunk").agg((F.sum("q") % 2).cast("int").alias("parity"))
-    before = Window.partitionBy("file_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    return parity.select(
-        "file_name", "chunk", (F.coalesce(F.sum("parity").over(before), F.lit(0)) % 2).cast("int").alias("entry")
-    )
+    """Per (file, chunk): the quote state at its first line, chained over the earlier chunks."""
+    last = states.groupBy("file_name", "chunk").agg(F.max(F.struct("line_no", "if_out", "if_in")).alias("last"))
+    chunks = last.select("file_name", "chunk", "last.if_out", "last.if_in")
+    return _chained(chunks, ["file_name"], "chunk").select("file_name", "chunk", F.col("start_if_out").alias("entry"))
 
 
 def records_from_states(states: DataFrame, entries: DataFrame) -> DataFrame:
     """Records ``file_name, line_no, landed_at, text`` from line states and chunk entries."""
-    resolved = (
-        states.join(entries, ["file_name", "chunk"], "inner")
-        .withColumn("end_par", ((F.col("entry") + F.col("local_end")) % 2).cast("int"))
-        .withColumn("start_par", ((F.col("end_par") - F.col("q") + 2) % 2).cast("int"))
+    inside = F.col("entry") == 1
+    resolved = states.join(entries, ["file_name", "chunk"], "inner").withColumns(
+        {
+            "start_par": F.when(inside, F.col("start_if_in")).otherwise(F.col("start_if_out")),
+            "end_par": F.when(inside, F.col("if_in")).otherwise(F.col("if_out")),
+        }
     )
     whole = (F.col("start_par") == 0) & (F.col("end_par") == 0)
     singles = resolved.where(whole & (F.length("text") > 0)).select("file_name", "line_no", "landed_at", "text")

@@ -4,7 +4,7 @@ import datetime as dt
 import io
 import zipfile
 
-from fundlake.sources.archives import expand_archives
+from fundlake.sources.archives import expand_archives, member_lines
 
 
 def zip_bytes(members):
@@ -26,3 +26,9 @@ def test_valid_and_corrupt_archives(spark):
     assert lines == [("b.csv", 1, b"only"), ("b.csv", 2, b"last-no-newline"), ("dir/a.csv", 1, b"H;X\r"), ("dir/a.csv", 2, b"1;2\r")]
     errors = [r for r in rows if r["error"] is not None]
     assert len(errors) == 1 and errors[0]["archive"] == "bad.zip" and errors[0]["member"] is None and errors[0]["error"]
+
+
+def test_members_of_one_name_stay_apart_and_other_files_are_left_out(spark):
+    rows = [("a.zip", "r.csv", 1, b"x", None), ("b.zip", "r.csv", 1, b"y", None), ("b.zip", "LEIAME.txt", 1, b"z", None), ("c.zip", "s.csv", 1, b"w", None)]
+    expanded = spark.createDataFrame([(*r, None) for r in rows], "archive string, member string, line_no long, line binary, error string, landed_at timestamp_ntz")
+    assert {(r.file_name, bytes(r.line)) for r in member_lines(expanded).collect()} == {("r.csv@a.zip", b"x"), ("r.csv@b.zip", b"y"), ("s.csv", b"w")}

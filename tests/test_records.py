@@ -54,3 +54,17 @@ def test_round_trip_of_written_csv(spark, rows, chunk):
     csv.writer(buf, delimiter=";", quotechar='"', lineterminator="\n").writerows(rows)
     got = decode(spark, {"r.csv": buf.getvalue()}, chunk_lines=chunk).get("r.csv", [])
     assert [f for _, f in got] == rows
+
+
+def test_quotes_in_plain_text_change_nothing(spark):
+    # made-up file content with stray quotes for the test
+    text = 'N;V\nFUNDO 12" A;1\n"ALFA" FUNDO;2\n"x\ny ""z"";";"3\n4"\nlast;5\n'
+    for chunk in (1, 2, 100):
+        got = decode(spark, {"q.csv": text}, chunk_lines=chunk)["q.csv"]
+        assert [f for _, f in got] == [["N", "V"], ['FUNDO 12" A', "1"], ['"ALFA" FUNDO', "2"], ['x\ny "z";', "3\n4"], ["last", "5"]]
+
+
+def test_long_quoted_field(spark):
+    long = 'a""b;' * 40_000
+    got = decode(spark, {"l.csv": f'H;I\n"{long}";1\n'})["l.csv"]
+    assert got[1] == (2, [long.replace('""', '"'), "1"])
