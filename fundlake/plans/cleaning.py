@@ -157,22 +157,23 @@ def parse_report_dates(rf: RawFiles, formats: Sequence[str] = (ISO_FORMAT,)) ->
 def coerced_measures(rf: RawFiles) -> DataFrame:
     """Per report file and measure present: cells, null cells and cells coerced to zero.
 
-    One map-side-combined aggregation per file, then a small unpivot.
+    One map-side-combined aggregation per file, then a small unpivot. A file without
+    data records has zero counts.
     """
     cells = raw_report_cells(rf)
     aggs = [F.count(F.lit(1)).alias("cells")]
     for m in REPORT_MEASURES:
         aggs += [
-            F.max(F.col(f"has_{m}")).alias(f"has_{m}"),
             F.count_if(F.col(m).isNull()).alias(f"nulls_{m}"),
             F.count_if(F.col(m).isNotNull() & ~F.coalesce(measure_parses(F.col(m)), F.lit(False))).alias(f"bad_{m}"),
         ]
-    per_file = cells.groupBy("file_name").agg(*aggs)
+    counts = cells.groupBy("file_name").agg(*aggs)
+    per_file = rf.positions({m: (m,) for m in REPORT_MEASURES}).join(counts, "file_name", "left").na.fill(0, counts.columns[1:])
     rows = F.array(
         *[
             F.struct(
                 F.lit(m).alias("measure"),
-                F.col(f"has_{m}").alias("present"),
+                F.col(f"pos_{m}").isNotNull().alias("present"),
                 F.col(f"nulls_{m}").alias("nulls"),
                 F.col(f"bad_{m}").alias("coerced"),
             )

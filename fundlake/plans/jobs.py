@@ -177,11 +177,13 @@ def clean_daily_reports(spark: SparkSession, d: str) -> DataFrame:
 
 
 def quarantine_rejected_reports(spark: SparkSession, d: str) -> DataFrame:
-    return cleaning.quarantine_rejected_reports(_reports(spark, d))
+    """The report records that cleaning drops, written to a dataset of their own."""
+    return stage(cleaning.quarantine_rejected_reports(_reports(spark, d)), new_work_dir(spark, "quarantine"), "rejected_reports")
 
 
 def quarantine_rejected_registry(spark: SparkSession, d: str) -> DataFrame:
-    return cleaning.quarantine_rejected_registry(_registry(spark, d))
+    """The registry records that cleaning drops, written to a dataset of their own."""
+    return stage(cleaning.quarantine_rejected_registry(_registry(spark, d)), new_work_dir(spark, "quarantine"), "rejected_registry")
 
 
 def cross_file_duplicates(spark: SparkSession, d: str) -> DataFrame:

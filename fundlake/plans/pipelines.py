@@ -21,7 +21,7 @@ from fundlake.operators.warehouse import assign_keys, build_dim_date, known_fund
 from fundlake.plans import cleaning
 from fundlake.plans.warehouse import cast_overflow_rows, cast_to_warehouse, check_constraints
 from fundlake.schemas import DIM_DATE, DIM_FUND, FACT_INFORME
-from fundlake.sinks.parquet import _delete_own, append, exists, list_names, replace_dataset, stage, swap_in
+from fundlake.sinks.parquet import _delete_own, append, dataset_exists, exists, list_names, replace_dataset, stage, swap_in
 from fundlake.sources.raw_zone import RawFiles
 
 REGISTRY_FILE = "cad_fi_processed.parquet"
@@ -133,12 +133,12 @@ class Warehouse:
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         schema = {"dim_fund": DIM_FUND, "dim_date": DIM_DATE, "fact_informe_diario": FACT_INFORME}[table]
-        if exists(spark, self.path(table)):
+        if dataset_exists(spark, self.path(table)):
             return spark.read.parquet(self.path(table))
         return spark.createDataFrame([], schema)
 
     def has_table(self, spark: SparkSession, table: str) -> bool:
-        return exists(spark, self.path(table))
+        return dataset_exists(spark, self.path(table))
 
 
 def seed_warehouse(spark: SparkSession, wh: Warehouse, fund_versions: DataFrame, fund_daily: DataFrame) -> None:
@@ -280,7 +280,7 @@ def merge_report_corrections(spark: SparkSession, report: RawFiles, target: str)
     incoming = latest.select(
         *cleaning.DAILY_COLUMNS, F.col("file_name").alias("FILE_NAME"), F.col("landed_at").alias("LANDED_AT")
     )
-    if exists(spark, target):
+    if dataset_exists(spark, target):
         current = spark.read.parquet(target)
         both = current.unionByName(incoming)
     else:

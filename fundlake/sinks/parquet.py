@@ -1,8 +1,10 @@
 """Parquet writers that are safe to rerun, on any Hadoop file system.
 
 A dataset is replaced by writing it to a fresh staging folder beside the target
-and then swapping folders, so readers never see a half-written dataset and a
-stopped run leaves the previous version in place. The previous version is kept
+and then swapping folders, so readers never see a half-written dataset. A run that
+stops before the swap leaves the previous version in place; one that stops within it
+leaves both versions complete beside the target, and ``dataset_exists``, which every
+job asks before it reads or replaces, puts the new one in place. The previous version is kept
 beside the target as ``<target>.__retired_<tag>``: removing old versions is left to
 the storage's retention rules. Only folders made by the same call (a staging
 folder of a dataset that fails its gate) are ever removed.
@@ -26,6 +28,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def dataset_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a dataset at ``path``, once a swap that stopped halfway is finished."""
+    if exists(spark, path):
+        return True
+    _, p = _fs(spark, path)
+    if p.getParent() is None or not exists(spark, str(p.getParent())):
+        return False
+    names = set(list_names(spark, str(p.getParent())))
+    retired = f"{p.getName()}.__retired_"
+    for tag in (n.removeprefix(retired) for n in names if n.startswith(retired)):
+        if f"{p.getName()}.__staging_{tag}" in names:
+            _rename(spark, f"{path.rstrip('/')}.__staging_{tag}", path)
+            return True
+    return False
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries directly below ``folder`` (sorted)."""
     fs, p = _fs(spark, folder)
@@ -67,7 +85,7 @@ def replace_dataset(df: DataFrame, path: str, partition_by: list[str] | None = N
 
 def swap_in(spark: SparkSession, staging: str, path: str, tag: str) -> None:
     """Put the folder ``staging`` at ``path``, moving a previous version aside (kept)."""
-    if exists(spark, path):
+    if dataset_exists(spark, path):
         _rename(spark, path, f"{path.rstrip('/')}.__retired_{tag}")
     _rename(spark, staging, path)
 
