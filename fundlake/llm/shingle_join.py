@@ -9,13 +9,14 @@ costs about as much as its size.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import combinations
 from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from fundlake.llm.components import connected_components
 from fundlake.llm.staging import WorkTables
@@ -26,6 +27,10 @@ from fundlake.llm.words import mix, slices, span_hashes, words_of
 # asks that as many more be shared.
 SLACK = 12
 
+# Shingles are counted and ranked in so many parts, one after the other, so that only one
+# part's shuffle files take up disk at a time.
+PARTS = 4
+
 
 def _needed(sizes: int, percent: int) -> int:
     """Least overlap of two linked sets whose sizes add up to ``sizes``."""
@@ -173,21 +178,35 @@ def _needed_column(sizes: str, percent: int) -> str:
     return f"(({percent} * ({sizes}) + {99 + percent}) div {100 + percent})"
 
 
-def _possible_sets(signatures: DataFrame, percent: int) -> DataFrame:
+def _in_parts(work: WorkTables, name: str, build: Callable[[Callable[[Column], Column]], DataFrame]) -> DataFrame:
+    """All rows that ``build`` gives for each part of a hashed key, which it is handed a test for."""
+
+    def part(i: int) -> DataFrame:
+        return work.write(f"{name}-{i}", build(lambda key: F.pmod(key, F.lit(PARTS)) == i))
+
+    return reduce(DataFrame.union, map(part, range(PARTS)))
+
+
+def _possible_sets(signatures: DataFrame, work: WorkTables, percent: int) -> DataFrame:
     """Distinct sets, by one document each, that share enough of their prefix with others.
 
     Two linked sets share more than ``_slack`` of the smaller one among the first
     shingles of each, in any order common to all. Most documents fail that at once.
     """
     known = signatures.where("doc_id is not null and set_id is not null")
-    first = known.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    entries = known.join(first, ["set_id", "doc_id"], "left_semi").select("set_id", "n_shingles", F.explode("prefix").alias("shingle"))
-    common = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
-    hits = entries.join(common, "shingle", "left_semi").groupBy("set_id", "n_shingles").agg(F.count(F.lit(1)).alias("hits"))
+    first = work.write("first", known.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")))
+
+    def shared(in_part: Callable[[Column], Column]) -> DataFrame:
+        some = known.select("set_id", "doc_id", "n_shingles", F.filter("prefix", in_part).alias("prefix"))
+        entries = some.join(first, ["set_id", "doc_id"], "left_semi").select("set_id", "n_shingles", F.explode("prefix").alias("shingle"))
+        common = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+        return entries.join(common, "shingle", "left_semi").groupBy("set_id", "n_shingles").agg(F.count(F.lit(1)).alias("hits"))
+
+    hits = _in_parts(work, "hits", shared).groupBy("set_id", "n_shingles").agg(F.sum("hits").alias("hits"))
     return hits.where(f"hits > {_own_column('n_shingles', percent)} div {SLACK}").join(first, "set_id").select("set_id", "doc_id")
 
 
-def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+def _rarest_shingles(sets: DataFrame, work: WorkTables, percent: int) -> DataFrame:
     """Inverted-list entries of each set's prefix, with the rarest shingles first.
 
     ``shared`` counts the shingles, from this one on, that any other set has too. It
@@ -195,17 +214,22 @@ def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
     too few is linked to nothing.
     """
     entries = sets.select("set_id", F.size("shingles").cast("long").alias("n"), F.explode("shingles").alias("shingle"))
-    common = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
-    ranked = (
-        entries.join(common, "shingle")
-        .groupBy("set_id", "n")
-        .agg(F.sort_array(F.collect_set(F.struct("sets", "shingle"))).alias("ranked"))
-        .withColumn("shared", F.size("ranked").cast("long"))
-    )
+    common = work.write("common", entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1"))
     own = _own_column("n", percent)
-    return ranked.where(f"shared >= {own}").selectExpr(
-        "set_id", "n", "shared", f"posexplode(slice(ranked.shingle, 1, int(shared - {own} + 1))) as (place, shingle)"
-    ).selectExpr("set_id", "n", "shared - place as shared", "shingle")
+
+    def prefixes(in_part: Callable[[Column], Column]) -> DataFrame:
+        ranked = (
+            entries.where(in_part(F.col("set_id")))
+            .join(common, "shingle")
+            .groupBy("set_id", "n")
+            .agg(F.sort_array(F.collect_set(F.struct("sets", "shingle"))).alias("ranked"))
+            .withColumn("shared", F.size("ranked").cast("long"))
+        )
+        return ranked.where(f"shared >= {own}").selectExpr(
+            "set_id", "n", "shared", f"posexplode(slice(ranked.shingle, 1, int(shared - {own} + 1))) as (place, shingle)"
+        ).selectExpr("set_id", "n", "shared - place as shared", "shingle")
+
+    return _in_parts(work, "entries", prefixes)
 
 
 def _bounded(pairs: DataFrame, percent: int) -> DataFrame:
@@ -227,7 +251,7 @@ def _link(sets: DataFrame, work: WorkTables, percent: int) -> DataFrame:
     shingles are shared most. Members of different groups that remain are then compared
     with each other.
     """
-    entries = work.write("entries", _rarest_shingles(sets, percent))
+    entries = _rarest_shingles(sets, work, percent)
     lengths = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("c")).agg(F.sum(F.col("c") * F.col("c")) / F.sum("c")).first()[0]
     boundary = light_boundary(percent, lengths or 0)
     light = work.write("light", _light_links(sets.where(F.size("shingles") <= boundary), percent, boundary))
@@ -237,7 +261,8 @@ def _link(sets: DataFrame, work: WorkTables, percent: int) -> DataFrame:
     near = heavy.join(centres, "shingle").selectExpr(
         "c.set_id as a", "set_id as b", "c.n as n_a", "n as n_b", "c.shared as shared_a", "shared as shared_b"
     )
-    links = work.write("links", light.union(_verified(_bounded(near.where("a <> b"), percent), sets, percent)))
+    pairs = work.write("pairs", _bounded(near.where("a <> b"), percent))
+    links = work.write("links", light.union(_verified(pairs, sets, percent)))
     roots = connected_components(links, work, "near")
 
     grouped = heavy.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
@@ -273,7 +298,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         "signatures",
         docs.mapInArrow(_signatures(width, percent), "doc_id long, n_shingles long, set_id long, prefix array<long>"),
     )
-    survivors = work.write("survivors", _possible_sets(signatures, percent))
+    survivors = work.write("survivors", _possible_sets(signatures, work, percent))
     nodes = work.write("nodes", signatures.select("doc_id", "n_shingles", "set_id"))
     work.drop("signatures")
     sets = work.write("sets", docs.join(survivors, "doc_id").select("set_id", "text").mapInArrow(_wanted_sets(width), "set_id long, shingles array<long>"))
