@@ -1,9 +1,9 @@
 """Mixing sources to target weights, in fixed-length blocks of words.
 
-Each source's documents are laid end to end and cut into blocks of equal length. Every
-output shard draws how many of its slots go to each source, by the sources' targets. The slots of a source are
-numbered over all shards and mapped through a pseudorandom permutation of its blocks, one
-for each pass over the source, and joined with the documents by block number.
+Each source's documents are laid end to end and cut into blocks of equal length. Its
+target settles how many slots of the mix it gets; a shuffle deals the slots of all sources
+to the output shards. A source's slots are mapped through a pseudorandom permutation of its
+blocks, one for each pass over the source, and joined with the documents by block number.
 """
 
 from __future__ import annotations
@@ -82,34 +82,23 @@ def permuted(place: Column, size: Column, *key: Column) -> Column:
 def draw_blocks(targets: DataFrame, block: int = 64, shard: int = 4096, seed: int = 0) -> DataFrame:
     """The blocks of the mix: ``shard``, ``source_no``, ``pass_no`` and ``block_no``.
 
-    Each of a shard's ``shard`` slots goes to a source with the probability of its target.
-    The draw is stratified: a slot draws from its own part of the range, which keeps the
-    counts close to their expectation. Each pass over a source uses every block once, in
-    an order of its own. A source drawn beyond its last pass leaves those slots empty.
+    A source gets as many slots as its target takes of its blocks, one at least, however
+    full its last block is. All slots are shuffled and cut into shards of ``shard`` slots,
+    so a shard's counts are those of a multinomial draw by the targets, given the totals.
+    Each pass over a source uses every block once, in an order of its own.
     """
     tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order, whole = Window.orderBy("source_no"), Window.partitionBy()
-    chances = targets.where("target > 0").select(
-        F.struct(
-            (F.sum("target").over(order) / F.sum("target").over(whole)).alias("upto"),
-            "source_no",
-            F.ceil(F.col("source_size") / block).alias("blocks"),
-        ).alias("source"),
-        "target",
-    )
-    # One small row per source; it goes along with each shard.
-    table = chances.agg(F.sort_array(F.collect_list("source")).alias("sources"), F.round(F.sum("target") / block).cast("long").alias("slots"))
-    shards = table.where("slots > 0").select("*", F.explode(F.expr(f"sequence(0L, (slots - 1) div {shard})")).alias("shard")).repartition(tasks, "shard")
-    slots = shards.withColumn("n", F.least(F.lit(shard), F.col("slots") - F.col("shard") * shard)).select("*", F.explode(F.expr("sequence(0L, n - 1)")).alias("slot"))
-    chance = (F.col("slot") + F.pmod(F.xxhash64("shard", "slot", F.lit(seed)), F.lit(1 << 32)) / float(1 << 32)) / F.col("n")
-    drawn = slots.withColumn("chance", chance).select("shard", F.expr("coalesce(filter(sources, s -> chance < s.upto)[0], element_at(sources, -1))").alias("s"))
-    counts = drawn.groupBy("shard", "s.source_no", "s.blocks").agg(F.count(F.lit(1)).alias("n"))
-    before = Window.partitionBy("source_no").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    numbered = counts.withColumn("first", F.coalesce(F.sum("n").over(before), F.lit(0)))
-    places = numbered.repartition(tasks, "source_no", "shard").select("shard", "source_no", "blocks", F.explode(F.expr("sequence(first, first + n - 1)")).alias("place"))
-    passes = places.withColumn("pass_no", F.floor(F.col("place") / F.col("blocks"))).where(F.col("pass_no") < MOST_PASSES)
+    blocks = F.ceil(F.col("source_size") / block)
+    wanted = F.greatest(F.round(blocks * F.col("target") / F.col("source_size")), F.lit(1)).cast("long")
+    sources = targets.where("target > 0").select("source_no", blocks.alias("blocks"), wanted.alias("n"))
+    placed = sources.select("*", (F.sum("n").over(order) - F.col("n")).alias("first"), F.sum("n").over(whole).alias("slots"))
+    runs = placed.select("*", F.explode(F.expr(f"sequence(0L, (n - 1) div {shard})")).alias("run")).repartition(tasks, "source_no", "run")
+    places = runs.select("*", F.explode(F.expr(f"sequence(run * {shard}, least((run + 1) * {shard}, n) - 1)")).alias("place"))
+    passes = places.withColumn("pass_no", F.floor(F.col("place") / F.col("blocks")))
+    shard_no = F.floor(permuted(F.col("first") + F.col("place"), F.col("slots"), F.lit(seed)) / shard)
     block_no = permuted(F.col("place") % F.col("blocks"), F.col("blocks"), F.col("source_no"), F.col("pass_no"), F.lit(seed))
-    return passes.select("shard", "source_no", "pass_no", block_no.alias("block_no"))
+    return passes.select(shard_no.alias("shard"), "source_no", "pass_no", block_no.alias("block_no"))
 
 
 def _pieces(placed: DataFrame, block: int) -> DataFrame:

@@ -49,6 +49,17 @@ def test_mix_meets_its_targets(spark):
     assert mixing.taken_words(docs.limit(0)).count() == 0
 
 
+def test_sources_below_one_block_meet_their_targets(spark):
+    sizes = {"tiny": [40], "small": [60, 40], "large": [500] * 60}
+    rows = [(f"{source}{i}", "w " * n, source) for source, lengths in sizes.items() for i, n in enumerate(lengths)]
+    docs = spark.createDataFrame(rows, "doc_id string, text string, source string")
+    taken = mixing.taken_words(docs).withColumn("source", F.regexp_extract("doc_id", "[a-z]+", 0))
+    mixed = mixing.mixed_documents(docs).withColumn("taken", mixing.word_count("text"))
+    for mix in (taken, mixed):
+        words = {r.source: r.n for r in mix.groupBy("source").agg(F.sum("taken").alias("n")).collect()}
+        assert (words["tiny"], words["small"]) == (80, 200) and abs(words["large"] - 1.5 * 30_140 + 280) <= 256
+
+
 def test_lists_count_as_of_the_fetch(spark):
     day = lambda n: dt.date(2024, 1, n)
     entries = spark.createDataFrame(
