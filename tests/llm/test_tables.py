@@ -60,6 +60,13 @@ def test_sources_below_one_block_meet_their_targets(spark):
         assert (words["tiny"], words["small"]) == (80, 200) and abs(words["large"] - 1.5 * 30_140 + 280) <= 256
 
 
+def test_shards_draw_their_sources(spark):
+    targets = spark.createDataFrame([(0, 64_000, 64_000.0), (1, 128_000, 64_000.0)], "source_no int, source_size long, target double")
+    drawn = mixing.draw_blocks(targets, shard=100).groupBy("shard").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("source_no") == 0).alias("first")).collect()
+    assert sorted(r.shard for r in drawn) == list(range(20)) and {r.n for r in drawn} == {100} and sum(r["first"] for r in drawn) == 1000
+    assert 2 < np.std([r["first"] for r in drawn]) < 10
+
+
 def test_lists_count_as_of_the_fetch(spark):
     day = lambda n: dt.date(2024, 1, n)
     entries = spark.createDataFrame(
