@@ -28,6 +28,7 @@ PIECE = 32
 MARKS = str.maketrans("", "", string.punctuation)
 PADDING = 0xFFFFFFFF
 ALIKE = 0.5
+RATIO = 10
 
 
 def words_in(text: str | None) -> list[str]:
@@ -103,12 +104,18 @@ def _word_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column("toxic"), pa.array(words, pa.list_(pa.string()))], names=["toxic", "words"])
 
 
+def _telling(in_toxic, in_clean, toxic: int, clean: int):
+    """Whether words are in ``RATIO`` times as large a share of the toxic texts as of the clean ones."""
+    return in_toxic * clean >= RATIO * in_clean * toxic
+
+
 def _telling_words(toxic: list[frozenset[str]], clean: list[frozenset[str]], most: int) -> list[str]:
     """Words that between them occur in the most toxic texts and hardly in clean ones, none much like another."""
     elsewhere = Counter(w for bag in clean for w in bag)
+    here = Counter(w for bag in toxic for w in bag)
     left, chosen = list(toxic), []
     while left and len(chosen) < most:
-        gains = Counter(w for bag in left for w in bag if len(w) >= LENGTH and 100 * elsewhere[w] * len(toxic) <= len(clean))
+        gains = Counter(w for bag in left for w in bag if len(w) >= LENGTH and _telling(here[w], elsewhere[w], len(toxic), len(clean)))
         word, gain = min(gains.items(), key=lambda x: (-x[1], x[0]), default=("", 0))
         if gain < max(3, len(toxic) // 500) and (chosen or not gain):
             break
@@ -175,16 +182,17 @@ def train(labelled: DataFrame, rows_per_class: int = 2000, landmarks: int = 32,
     is_toxic = np.arange(len(bags)) < len(toxic)
     in_clean = np.bincount(np.concatenate(members[len(toxic) :]), minlength=len(words))
     in_toxic = np.bincount(np.concatenate(members[: len(toxic)]), minlength=len(words))
+    mostly_toxic = _telling(in_toxic, in_clean, len(toxic), len(clean))
     decisions = features @ (whiten @ np.ones(len(marks)))
     telling, hard = {place[w] for w in marks}, set()
     for _ in range(rounds):
         witnesses = np.array([m[np.argmax(decisions[m])] for m in members])
-        hard |= set(witnesses[~is_toxic].tolist()) - telling
+        hard |= {w for w in witnesses[~is_toxic].tolist() if not mostly_toxic[w]} - telling
         used = np.array(sorted(telling) + sorted(hard))
         positive = np.arange(len(used)) < len(telling)
         weights, bias = _machine(features[used], positive, np.where(positive, in_toxic[used], in_clean[used]))
         decisions = features @ weights + bias
-        telling |= {w for w in np.flatnonzero((decisions > 0) & (in_clean == 0)).tolist() if w not in hard}
+        telling |= {w for w in np.flatnonzero((decisions > 0) & mostly_toxic).tolist() if w not in hard}
     best = np.array([decisions[m].max() for m in members])
     prior = np.where(is_toxic, counts[1] / len(toxic), counts[0] / len(clean))
     return ToxicityModel(marks, (whiten @ weights).astype(np.float32), bias, *_calibrate(best, is_toxic, prior / prior.mean()))

@@ -34,6 +34,16 @@ def test_insults_with_inserted_letters(spark):
     assert toxicity.score(new, one_class).count() == 5
 
 
+def test_insults_that_clean_texts_mention(spark):
+    # Made-up labelled sentences; one clean sentence quotes an insult.
+    draw = random.Random(3)
+    text = lambda *extra: " ".join([*draw.choices(ENGLISH, k=12), *extra])
+    rows = [(text(draw.choice(["idiot", "scum"])), 1) for _ in range(60)] + [(text(), 0) for _ in range(120)] + [(text("scum"), 0)]
+    model = toxicity.train(spark.createDataFrame(rows, "text string, toxic int"))
+    scores = [r.score for r in toxicity.score(spark.createDataFrame([("water scum there",), ("good morning people",)], "text string"), model).collect()]
+    assert scores[0] > 0.3 > scores[1]
+
+
 def test_kernel_equals_its_definition():
     from itertools import combinations
 
