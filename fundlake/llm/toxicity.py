@@ -72,6 +72,7 @@ def similarities(words: list[str], landmarks: list[str], block: int = 1024) -> n
     out = np.zeros((len(words), len(landmarks)), np.float32)
     marks = _letters(landmarks)
     scale = np.sqrt(np.maximum(subsequence_kernel(marks, marks[:, None])[:, 0], 1e-9))
+    block = max(1, block * 32 // max(len(landmarks), 32))
     by_length = sorted(range(len(words)), key=lambda i: len(words[i]))
     for at in range(0, len(by_length), block):
         rows = by_length[at : at + block]
@@ -109,19 +110,28 @@ def _telling(in_toxic, in_clean, toxic: int, clean: int):
     return in_toxic * clean >= RATIO * in_clean * toxic
 
 
-def _telling_words(toxic: list[frozenset[str]], clean: list[frozenset[str]], most: int) -> list[str]:
-    """Words that between them occur in the most toxic texts and hardly in clean ones, none much like another."""
-    elsewhere = Counter(w for bag in clean for w in bag)
-    here = Counter(w for bag in toxic for w in bag)
-    left, chosen = list(toxic), []
-    while left and len(chosen) < most:
-        gains = Counter(w for bag in left for w in bag if len(w) >= LENGTH and _telling(here[w], elsewhere[w], len(toxic), len(clean)))
-        word, gain = min(gains.items(), key=lambda x: (-x[1], x[0]), default=("", 0))
-        if gain < max(3, len(toxic) // 500) and (chosen or not gain):
+def _landmarks(toxic: list[frozenset[str]], clean: list[frozenset[str]]) -> list[str]:
+    """Telling words, none much like another: the frequent ones, and then more until each toxic text has a word like one.
+
+    Of the latter, a word that only one of the texts left has is taken where it is the
+    text's only telling one; among several, nothing says which of them is the insult.
+    """
+    here, elsewhere = (Counter(w for bag in bags for w in bag) for bags in (toxic, clean))
+    telling = {w for w, n in here.items() if len(w) >= LENGTH and _telling(n, elsewhere[w], len(toxic), len(clean))}
+    # Rarer words may go with an insult in all copies of one text.
+    frequent = {w for w in telling if here[w] >= max(5, len(toxic) / 50)}
+    left, chosen = [bag & telling for bag in toxic], []
+    while frequent or (left := [bag for bag in left if bag]):
+        gains = Counter({w: here[w] for w in frequent}) or Counter(w for bag in left for w in bag)
+        alone = {w for bag in left if len(bag) == 1 for w in bag}
+        word = min((w for w, n in gains.items() if n > 1 or w in alone), key=lambda w: (-gains[w], w), default=None)
+        if word is None:
             break
-        if not chosen or similarities([word], chosen).max() < ALIKE:
-            chosen.append(word)
-        left = [bag for bag in left if word not in bag]
+        chosen.append(word)
+        words = sorted(set(gains).union(*left))
+        near = dict(zip(words, similarities(words, [word])[:, 0].tolist())) | {word: 1.0}
+        frequent = {w for w in frequent if near[w] < ALIKE / 2}
+        left = [bag for bag in left if all(near[w] < ALIKE for w in bag)]
     return chosen
 
 
@@ -153,7 +163,7 @@ def _calibrate(decisions: np.ndarray, labels: np.ndarray, weights: np.ndarray) -
     return float(max(beta[0], 1e-3)), float(beta[1])
 
 
-def train(labelled: DataFrame, rows_per_class: int = 2000, landmarks: int = 32, rounds: int = 3) -> ToxicityModel:
+def train(labelled: DataFrame, rows_per_class: int = 2000, rounds: int = 3) -> ToxicityModel:
     """Learns from ``labelled(text, toxic)``, ``toxic`` being 0 or 1; rows with a null are passed over.
 
     The machine is fitted where the job starts, on a pseudorandom choice of about
@@ -171,7 +181,7 @@ def train(labelled: DataFrame, rows_per_class: int = 2000, landmarks: int = 32,
         share = (counts.get(1, 0) + 0.5) / (sum(counts.values()) + 1)
         return ToxicityModel([], np.zeros(0, np.float32), 0.0, 0.0, float(np.log(share / (1 - share))))
 
-    marks = _telling_words(toxic, clean, landmarks) or sorted(max(toxic, key=len))[:1]
+    marks = _landmarks(toxic, clean) or sorted(max(toxic, key=len))[:1]
     values, vectors = np.linalg.eigh(similarities(marks, marks).astype(np.float64))
     whiten = vectors / np.sqrt(np.maximum(values, 1e-3)) @ vectors.T
     bags = [*toxic, *clean]

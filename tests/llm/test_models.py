@@ -44,6 +44,17 @@ def test_insults_that_clean_texts_mention(spark):
     assert scores[0] > 0.3 > scores[1]
 
 
+def test_many_unlike_insults(spark):
+    # Made-up insults, each of letters that no other one has, in made-up sentences.
+    draw = random.Random(4)
+    insults = ["".join(chr(0x4E00 + 5 * i + k) for k in range(5)) for i in range(60)]
+    text = lambda *extra: " ".join([*draw.choices(ENGLISH, k=12), *extra])
+    rows = [(text(w), 1) for i, w in enumerate(insults) for _ in range(1 + i % 4)] + [(text(), 0) for _ in range(200)]
+    model = toxicity.train(spark.createDataFrame(rows, "text string, toxic int"))
+    new = spark.createDataFrame([(f"water {w} there", 1) for w in insults] + [(text(), 0) for _ in range(60)], "text string, toxic int")
+    assert toxicity.score(new, model).where("(score >= 0.3) <> (toxic = 1)").count() == 0
+
+
 def test_kernel_equals_its_definition():
     from itertools import combinations
 
