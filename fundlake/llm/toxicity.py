@@ -25,6 +25,8 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LENGTH = 3
 DECAY = 0.5
 PIECE = 32
+SPACED = re.compile(r"(?<![^\x20\x09-\x0D])(?:[^\x20\x09-\x0D]{1,2}[\x20\x09-\x0D]+)+[^\x20\x09-\x0D]{1,2}(?![^\x20\x09-\x0D])")
+SPAN = 12
 MARKS = str.maketrans("", "", string.punctuation)
 PADDING = 0xFFFFFFFF
 ALIKE = 0.5
@@ -32,10 +34,18 @@ RATIO = 10
 
 
 def words_in(text: str | None) -> list[str]:
-    """Lower-case words without the punctuation at or in them; very long ones in overlapping pieces."""
-    words = WORD.findall(text.lower().translate(MARKS)) if text else []
+    """Lower-case words without the punctuation at or in them; very long ones in overlapping pieces.
+
+    Successive words of one or two letters also count joined together, in overlapping
+    pieces of ``SPAN`` letters, since an insult may be written with spaces in it.
+    """
+    plain = text.lower().translate(MARKS) if text else ""
+    words = WORD.findall(plain)
     if any(len(w) > PIECE for w in words):
         words = [w[i : i + PIECE] for w in words for i in range(0, max(1, len(w) - PIECE // 2), PIECE // 2)]
+    for run in SPACED.findall(plain):
+        joined = "".join(run.split())
+        words += [joined[i : i + SPAN] for i in range(0, max(1, len(joined) - SPAN * 2 // 3), SPAN // 3)]
     return words
 
 

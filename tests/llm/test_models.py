@@ -55,6 +55,17 @@ def test_many_unlike_insults(spark):
     assert toxicity.score(new, model).where("(score >= 0.3) <> (toxic = 1)").count() == 0
 
 
+def test_insults_with_spaces(spark):
+    # Made-up labelled sentences; short words also stand side by side in clean ones.
+    draw = random.Random(5)
+    text = lambda *extra: " ".join([*draw.choices([*ENGLISH, "is", "it", "to", "a", "of"], k=14), *extra])
+    rows = [(text(draw.choice(["idiot", "moron"])), 1) for _ in range(60)] + [(text(), 0) for _ in range(120)]
+    model = toxicity.train(spark.createDataFrame(rows, "text string, toxic int"))
+    new = spark.createDataFrame([("you i d i o t there",), ("water id io t",), ("people m o r o n s",), ("it is to be of a house",), ("as it is",)], "text string")
+    scores = [r.score for r in toxicity.score(new, model).collect()]
+    assert min(scores[:3]) > 0.3 > max(scores[3:])
+
+
 def test_kernel_equals_its_definition():
     from itertools import combinations
 
