@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
+from fundlake.llm.samples import different_texts
 from fundlake.llm.words import slices
 
 UNDETERMINED = "und"
@@ -125,11 +126,11 @@ def train(labelled: DataFrame, rows_per_language: int = 500, buckets: int = 1 <<
     """Learns from ``labelled(text, lang)``; rows without text or lang are passed over.
 
     Document frequencies cover all rows. The weights are fitted where the job starts, on
-    a pseudorandom choice of about ``rows_per_language`` texts of each language. Without
+    a pseudorandom choice of about ``rows_per_language`` different texts of each language. Without
     a row to learn from, the model knows no language.
     """
     labelled = labelled.where("text is not null and lang is not null").select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
-    counts = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    chosen, counts = different_texts(labelled, "lang", rows_per_language)
     if not counts:
         return LanguageModel((), np.zeros((buckets + 1, 0)), 1.0)
     languages = tuple(sorted(counts))
@@ -139,9 +140,7 @@ def train(labelled: DataFrame, rows_per_language: int = 500, buckets: int = 1 <<
         found[r.bucket] = r.texts
     idf = np.log((1 + found[-1]) / (1 + found[:-1])) + 1
 
-    share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, rows_per_language / counts[lang]))])
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
-    rows = labelled.where(draw < share[F.col("lang")]).mapInArrow(_vectors(buckets), "lang string, buckets array<int>, shares array<float>").toPandas()
+    rows = chosen.mapInArrow(_vectors(buckets), "lang string, buckets array<int>, shares array<float>").toPandas()
     vectors = [
         (np.append(np.asarray(at, np.int64), buckets), np.append(np.asarray(x, np.float64) * idf[np.asarray(at, np.int64)] * 100, 1.0), languages.index(lang))
         for lang, at, x in sorted(rows.itertuples(index=False), key=lambda r: (r[0], len(r[1]), list(r[1][:50]), list(r[2][:50])))

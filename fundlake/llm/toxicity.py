@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from fundlake.llm.samples import different_texts
 from fundlake.llm.words import slices
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -181,10 +182,7 @@ def train(labelled: DataFrame, rows_per_class: int = 2000, rounds: int = 3) -> T
     word, nothing can be told apart, and every text scores the share of toxic ones.
     """
     labelled = labelled.where("text is not null and toxic in (0, 1)").select(F.col("text").cast("string").alias("text"), F.col("toxic").cast("int").alias("toxic"))
-    counts = {r.toxic: r.n for r in labelled.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
-    share = [min(1.0, rows_per_class / max(counts.get(k, 0), 1)) for k in (0, 1)]
-    chosen = labelled.where(draw < F.when(F.col("toxic") == 1, share[1]).otherwise(share[0]))
+    chosen, counts = different_texts(labelled, "toxic", rows_per_class)
     rows = {(r.toxic, frozenset(r.words)) for r in chosen.mapInArrow(_word_sets, "toxic int, words array<string>").toLocalIterator() if any(r.words)}
     clean, toxic = ([bag for _, bag in sorted((sorted(bag), bag) for k, bag in rows if k == label)] for label in (0, 1))
     if not clean or not toxic:

@@ -3,6 +3,7 @@
 import random
 
 from fundlake.llm import language_id, toxicity
+from fundlake.llm.samples import different_texts
 
 ENGLISH = "the and with there house water people think morning".split()
 GERMAN = "der und nicht schön häuser wasser menschen denken morgen".split()
@@ -21,6 +22,14 @@ def test_languages_of_new_texts(spark):
     assert language_id.predict(docs.limit(0), language_id.train(docs.limit(0))).count() == 0
 
 
+def test_copies_take_no_places_in_samples(spark):
+    rows = [("copied", "en")] * 3000 + [(f"text {i}", "en") for i in range(400)] + [("copied", "de")]
+    chosen, counts = different_texts(spark.createDataFrame(rows, "text string, lang string"), "lang", 200)
+    texts = [r.text for r in chosen.where("lang = 'en'").collect()]
+    assert counts == {"en": 3400, "de": 1} and len(texts) == len(set(texts)) and 140 < len(texts) < 260
+    assert chosen.where("lang = 'de'").count() == 1
+
+
 def test_insults_with_inserted_letters(spark):
     # Made-up labelled sentences; the insults stand for the abusive texts of a real corpus.
     draw = random.Random(2)
