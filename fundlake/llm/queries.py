@@ -6,10 +6,11 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from fundlake.llm import language_id, mixing, piece_encoding, quality_rules, repeated_passages, shingle_join, token_counts, toxicity, vector_search
+from fundlake.llm import filter_audit, language_id, mixing, packing, piece_encoding, quality_rules, repeated_passages, shingle_join, token_counts, toxicity, vector_search
 from fundlake.sources.tables import read_table
 
 VOCABULARY = "piece_bpe_32k.model"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
 
 
 def model_file() -> str:
@@ -74,3 +75,15 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their shingles."""
     return shingle_join.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every document, or of its pieces, in training sequences of 1,024 tokens."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], BYTE_VOCABULARY)
+    placed = packing.pack_documents(read_table(spark, tables_dir, "documents"), vocabulary, with_ids=False)
+    return placed.select("doc_id", "piece", "start", F.col("length").cast("long").alias("length"), "ids_crc32", "sequence_id", "offset")
+
+
+def filter_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five corpus filters removes in every order in which they can run."""
+    return filter_audit.filter_audit(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
