@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from fundlake.llm.pieces import SPACE, Remembered, ScoreTrie, Vocabulary
+from fundlake.llm.pieces import LONG_WORD, SPACE, Remembered, ScoreTrie, Vocabulary
 from fundlake.llm.staging import WorkTables
 from fundlake.llm.words import slices
 
@@ -29,7 +29,10 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.trie = ScoreTrie(vocabulary)
-        self.words = Remembered(lambda word: np.array(self.trie.segment(word), np.int32).tobytes())
+        self.words = Remembered(self._word)
+
+    def _word(self, word: str) -> bytes:
+        return np.array((self.segment if len(word) > LONG_WORD else self.trie.segment)(word), np.int32).tobytes()
 
     def segment(self, text: str, start: int = 0, end: int | None = None) -> list[int]:
         """Token ids of the best path through ``text[start:end]``."""
@@ -55,7 +58,6 @@ class Encoder:
         """Token ids of an escaped text, word by word where no piece goes across words."""
         if not self.vocabulary.splits_at_spaces:
             return np.array(self.segment(escaped), np.int32)
-        self.words.renew()
         return np.frombuffer(b"".join(map(self.words.__getitem__, self.vocabulary.units.findall(escaped))), np.int32)
 
     def transfer(self, text: str, chunk: int) -> np.ndarray:
@@ -179,11 +181,13 @@ def encode(docs: DataFrame, model_file: str, chunk: int = 1 << 16) -> DataFrame:
     work = WorkTables(docs.sparkSession, "piece-encoding")
     giants = work.write("giants", docs.where(long).select(F.struct("*").alias("row"), "text", F.expr("uuid()").alias("key")))
     keyed = giants.select(F.col("key").alias("row"), "text")
-    chunks = work.write("chunks", keyed.mapInArrow(_chunks(vocabulary, chunk), "row string, chunk long, text string, n long").repartition("row", "chunk"))
+    # A chunk is small and takes long, so the number of tasks is set here, not by size.
+    spread = lambda df: df.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "row", "chunk")
+    chunks = work.write("chunks", spread(keyed.mapInArrow(_chunks(vocabulary, chunk), "row string, chunk long, text string, n long")))
     transfers = chunks.mapInArrow(_transfers(vocabulary), "row string, chunk long, transfer binary")
     parts = transfers.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("chunk", "transfer"))).alias("parts"))
     crossed = parts.mapInArrow(_crossed(vocabulary.longest), "row string, chunk long, enter long, leave long")
-    traced = chunks.join(crossed, ["row", "chunk"]).mapInArrow(_traced(vocabulary), "row string, chunk long, token_ids array<int>")
+    traced = spread(chunks).join(spread(crossed), ["row", "chunk"]).mapInArrow(_traced(vocabulary), "row string, chunk long, token_ids array<int>")
     joined = traced.groupBy("row").agg(F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("chunk", "token_ids"))), lambda x: x["token_ids"])).alias("token_ids"))
     long_rows = giants.drop("text").join(joined.withColumnRenamed("row", "key"), "key").select("row", "token_ids")
     return whole.union(long_rows.select("row.*", "token_ids"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import os
 import re
+from collections import deque
 from dataclasses import dataclass, field
 
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
@@ -17,6 +18,7 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 NEVER = -math.inf
+LONG_WORD = 1000
 
 
 @dataclass(frozen=True)
@@ -86,10 +88,11 @@ class ScoreTrie:
 
     A node is scored once, from the nodes above it, and serves every word that begins
     with its prefix: ``best`` is the score, ``tokens`` the number of tokens, ``last`` the
-    length before the last piece. Beyond ``max_nodes`` the trie starts anew.
+    length before the last piece. Beyond ``max_nodes``, of about 250 bytes each, the trie
+    starts anew. Words of more than ``LONG_WORD`` characters do not belong in it.
     """
 
-    def __init__(self, vocabulary: Vocabulary, max_nodes: int = 1_000_000):
+    def __init__(self, vocabulary: Vocabulary, max_nodes: int = 200_000):
         self.vocabulary = vocabulary
         self.max_nodes = max_nodes
         self.endings = _endings(vocabulary.scores)
@@ -130,6 +133,26 @@ class ScoreTrie:
             path.append(node)
         return path
 
+    def count(self, word: str) -> int:
+        """Number of tokens of the best segmentation; that of a long word is found without storing its prefixes."""
+        if len(word) <= LONG_WORD:
+            return self.tokens[self.insert(word)[-1]]
+        v = self.vocabulary
+        # by how far back a prefix ends: its best score, and the number of tokens
+        best, tokens = deque([0.0], v.longest), deque([0], v.longest)
+        for end, char in enumerate(word):
+            high, more, back, ending = NEVER, 0, 1, self.endings.get(char)
+            while ending is not None:
+                if "" in ending and ending[""] + best[-back] >= high:
+                    high, more = ending[""] + best[-back], tokens[-back] + 1
+                back += 1
+                ending = ending.get(word[end + 1 - back]) if back <= len(best) else None
+            if char not in v.scores and best[-1] + v.unknown_score > high:
+                high, more = best[-1] + v.unknown_score, tokens[-1] + len(v.unknown_tokens(char))
+            best.append(high)
+            tokens.append(more)
+        return tokens[-1]
+
     def segment(self, word: str) -> list[int]:
         """Token ids of the best segmentation."""
         path, ids, end = self.insert(word), [], len(word)
@@ -142,23 +165,25 @@ class ScoreTrie:
 
 
 class Remembered(dict):
-    """Results by word, computed when first asked for; about ``size`` to twice that are kept.
+    """Results by word, computed when first asked for; ``max_bytes`` to twice that are kept.
 
     Words in use pass from one generation to the next, so that rare ones alone are lost.
+    Long words are computed each time.
     """
 
-    def __init__(self, compute, size: int = 400_000):
+    def __init__(self, compute, max_bytes: int = 24 << 20):
         super().__init__()
-        self.compute, self.size, self.older = compute, size, {}
+        self.compute, self.max_bytes, self.bytes, self.older = compute, max_bytes, 0, {}
 
     def __missing__(self, word):
         value = self.older.get(word)
         if value is None:
             value = self.compute(word)
-        self[word] = value
+        if len(word) <= LONG_WORD:
+            self[word] = value
+            # the entry, and the objects for the word and its result
+            self.bytes += 250 + 4 * len(word)
+            if self.bytes > self.max_bytes:
+                self.older, self.bytes = dict(self), 0
+                self.clear()
         return value
-
-    def renew(self) -> None:
-        if len(self) > self.size:
-            self.older = dict(self)
-            self.clear()

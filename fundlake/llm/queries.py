@@ -42,7 +42,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learnt from three of four folds of the labelled ones."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic").where(_fold(4) != 2)
-    model = toxicity.train(docs.join(labels, "doc_id"))
+    model = toxicity.train_by_id(docs, labels)
     return toxicity.score(docs, model).select("doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 

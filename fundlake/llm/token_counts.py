@@ -20,12 +20,12 @@ from fundlake.llm.words import slices
 def _counts(vocabulary: Vocabulary):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = ScoreTrie(vocabulary)
-        known = Remembered(lambda word: trie.tokens[trie.insert(word)[-1]])
+        known = Remembered(trie.count)
         for batch in slices(batches, "text"):
             counts = []
             for text in batch.column("text").to_pylist():
-                counts.append(sum(map(known.__getitem__, vocabulary.units.findall(SPACE + text.replace(" ", SPACE)))) if text else 0)
-                known.renew()
+                units = vocabulary.units.finditer(SPACE + text.replace(" ", SPACE)) if text else ()
+                counts.append(sum(known[unit[0]] for unit in units))
             yield pa.record_batch([batch.column("doc_id"), pa.array(counts, pa.int64())], names=["doc_id", "n_tokens"])
 
     return run

@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from fundlake.llm.samples import different_texts
+from fundlake.llm.samples import different_documents, different_texts
 from fundlake.llm.words import slices
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -182,7 +182,18 @@ def train(labelled: DataFrame, rows_per_class: int = 2000, rounds: int = 3) -> T
     word, nothing can be told apart, and every text scores the share of toxic ones.
     """
     labelled = labelled.where("text is not null and toxic in (0, 1)").select(F.col("text").cast("string").alias("text"), F.col("toxic").cast("int").alias("toxic"))
-    chosen, counts = different_texts(labelled, "toxic", rows_per_class)
+    return _fit(*different_texts(labelled, "toxic", rows_per_class), rounds)
+
+
+def train_by_id(docs: DataFrame, labels: DataFrame, rows_per_class: int = 2000, rounds: int = 3) -> ToxicityModel:
+    """As ``train``, for ``docs(doc_id, text)`` whose labels are in ``labels(doc_id, toxic)``."""
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    known = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    return _fit(*different_documents(texts, known, "toxic", rows_per_class), rounds)
+
+
+def _fit(chosen: DataFrame, counts: dict[int, int], rounds: int) -> ToxicityModel:
+    """Fits the machine to the ``chosen`` texts; ``counts`` has the labelled rows of each class."""
     rows = {(r.toxic, frozenset(r.words)) for r in chosen.mapInArrow(_word_sets, "toxic int, words array<string>").toLocalIterator() if any(r.words)}
     clean, toxic = ([bag for _, bag in sorted((sorted(bag), bag) for k, bag in rows if k == label)] for label in (0, 1))
     if not clean or not toxic:

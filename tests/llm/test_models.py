@@ -3,7 +3,7 @@
 import random
 
 from fundlake.llm import language_id, toxicity
-from fundlake.llm.samples import different_texts
+from fundlake.llm.samples import different_documents, different_texts
 
 ENGLISH = "the and with there house water people think morning".split()
 GERMAN = "der und nicht schön häuser wasser menschen denken morgen".split()
@@ -30,6 +30,14 @@ def test_copies_take_no_places_in_samples(spark):
     assert chosen.where("lang = 'de'").count() == 1
 
 
+def test_labels_in_a_table_of_their_own_give_the_same_sample(spark):
+    rows = [(i, f"text {i % 300}" if i % 50 else None, i % 2 if i % 7 else None) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    texts, counts = different_texts(docs.where("text is not null and toxic is not null").select("text", "toxic"), "toxic", 60)
+    found, same = different_documents(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), "toxic", 60)
+    assert same == counts and sorted(found.collect()) == sorted(texts.collect()) and found.count() > 60
+
+
 def test_insults_with_inserted_letters(spark):
     # Made-up labelled sentences; the insults stand for the abusive texts of a real corpus.
     draw = random.Random(2)

@@ -2,11 +2,12 @@
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 
 from fundlake.llm.piece_encoding import Encoder, crossings, decode, encode
-from fundlake.llm.pieces import SPACE, Vocabulary
+from fundlake.llm.pieces import LONG_WORD, SPACE, Remembered, ScoreTrie, Vocabulary
 from fundlake.llm.token_counts import token_counts
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -42,3 +43,24 @@ def test_round_trip_in_chunks_of_any_size(spark):
         # A text with the space mark itself comes back with a space, as the format has no escape for it.
         assert {r.key: r.decoded for r in rows} == {i: t and t.replace(SPACE, " ") for i, t in enumerate(TEXTS)}
     assert encode(docs.limit(0), MODEL).count() == 0
+
+
+def test_long_words_are_counted_in_bounded_memory():
+    vocabulary, draw = Vocabulary.load(MODEL), random.Random(2)
+    trie = ScoreTrie(vocabulary)
+    word = "".join(draw.choices("abcdetion日☃", k=3 * LONG_WORD))
+    assert trie.count(word) == len(trie.segment(word)) == len(Encoder(vocabulary).segment(word))
+    nodes = len(trie.best)
+    tracemalloc.start()
+    assert trie.count("QUJD" * 250_000) > 100_000
+    assert len(trie.best) == nodes and tracemalloc.get_traced_memory()[1] < 10 << 20
+    tracemalloc.stop()
+
+
+def test_what_is_remembered_is_bounded_by_size():
+    computed = []
+    known = Remembered(lambda word: computed.append(word) or len(word), max_bytes=30_000)
+    for i in range(5000):
+        assert known[f"word {i % 40}"] == len(f"word {i % 40}") and known[f"rare {i}"] == len(f"rare {i}")
+    assert len(known) + len(known.older) < 250 and sum(w.startswith("word") for w in computed) == 40
+    assert known["x" * 2000] == 2000 and "x" * 2000 not in known
