@@ -49,12 +49,14 @@ def check_constraints(
     not_null: Mapping[str, Sequence[str]],
     primary_keys: Mapping[str, str],
     max_lengths: Mapping[str, Mapping[str, int]],
+    unique: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
     """Violations per table, rule and column, zero counts included.
 
     'not_null' counts null cells; 'primary_key' counts rows whose key is null or shared
-    with another row; 'max_length' counts values longer than the limit in characters.
-    Each table is read once: one aggregation for cell rules, one for key repeats.
+    with another row; 'unique' counts rows that share a value, nulls apart; 'max_length'
+    counts values longer than the limit in characters. One aggregation checks the cell
+    rules of a table, and one each key.
     """
     parts = []
     for table, df in tables.items():
@@ -67,14 +69,11 @@ def check_constraints(
                                  F.count_if(F.length(F.col(c)) > n).cast("long").alias("violations")))
         cells = df.agg(F.array(*rows).alias("r")).select(F.lit(table).alias("table_name"), F.explode("r").alias("r"))
         parts.append(cells.select("table_name", "r.rule", "r.column_name", "r.violations"))
-        pk = primary_keys.get(table)
-        if pk:
-            per_key = df.groupBy(pk).agg(F.count(F.lit(1)).alias("n"))
-            bad = per_key.agg(
-                F.coalesce(F.sum(F.when(F.col(pk).isNull() | (F.col("n") > 1), F.col("n"))), F.lit(0)).cast("long").alias("violations")
-            )
-            parts.append(bad.select(F.lit(table).alias("table_name"), F.lit("primary_key").alias("rule"),
-                                    F.lit(pk).alias("column_name"), "violations"))
+        keys = [("primary_key", primary_keys[table])] if table in primary_keys else []
+        for rule, c in keys + [("unique", c) for c in (unique or {}).get(table, ())]:
+            shared = (F.col("n") > 1) & F.col(c).isNotNull() if rule == "unique" else (F.col("n") > 1) | F.col(c).isNull()
+            bad = df.groupBy(c).agg(F.count(F.lit(1)).alias("n")).agg(F.coalesce(F.sum(F.when(shared, F.col("n"))), F.lit(0)).cast("long").alias("violations"))
+            parts.append(bad.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.lit(c).alias("column_name"), "violations"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -261,6 +261,22 @@ def valid_report_rows(rf: RawFiles, formats: Sequence[str] = (ISO_FORMAT,)) -> D
     return rows.select("file_name", "line_no", "landed_at", *DAILY_COLUMNS)
 
 
+def reported_values(rf: RawFiles) -> DataFrame:
+    """Valid report rows with the values that were really reported.
+
+    A measure is null where the file lacks its column, or the cell is missing or no number;
+    cleaning puts 0 there. Columns: ``file_name, line_no, landed_at, CNPJ_FUNDO, DT_COMPTC``
+    and the six measures.
+    """
+    cells = raw_report_cells(rf)
+    rows = cells.select(
+        "file_name", "line_no", "landed_at",
+        normalize_cnpj(F.col("CNPJ_FUNDO")).alias("CNPJ_FUNDO"), parse_date(F.col("DT_COMPTC")).alias("DT_COMPTC"),
+        *[F.when(measure_parses(F.col(m)), parse_measure(F.col(m))).alias(m) for m in REPORT_MEASURES],
+    )
+    return filter_valid_cnpj(drop_null_keys(rows, ["CNPJ_FUNDO", "DT_COMPTC"]))
+
+
 def clean_daily_reports(rf: RawFiles, formats: Sequence[str] = (ISO_FORMAT,)) -> DataFrame:
     """Typed fund-day rows of all report files; first row per fund and date within each file."""
     return clean_daily_tagged(rf, formats).select(*DAILY_COLUMNS)
@@ -346,6 +362,22 @@ def subclass_report_counts(rf: RawFiles) -> DataFrame:
     )
 
 
+def class_totals_from_subclasses(rf: RawFiles) -> DataFrame:
+    """Assets, flows and holders of each fund and day, added up over its sub-classes.
+
+    The first record of each sub-class counts, in the order of files and lines; records
+    that name none are one sub-class together. A fund that reports most of the records is
+    spread over tasks by its sub-classes, and then summed where the rows are.
+    """
+    typed = typed_report_rows(rf).where(F.col("DT_COMPTC").isNotNull() & F.col("valid_id"))
+    first = first_per_key(typed, ["CNPJ_FUNDO", "DT_COMPTC", "ID_SUBCLASSE"], ["file_name", "line_no"])
+    summed = {m: F.col(m) for m in REPORT_MEASURES if m != "VL_QUOTA"} | {"CAPT_LIQUIDA_DIA": F.col("CAPTC_DIA") - F.col("RESG_DIA")}
+    return first.groupBy(F.col("CNPJ_FUNDO").alias("cnpj_fundo"), F.col("DT_COMPTC").alias("dt_comptc")).agg(
+        F.count(F.lit(1)).alias("subclasses"),
+        *[F.sum(v).cast("decimal(38,12)").alias(m.lower()) for m, v in summed.items()],
+    )
+
+
 # ---------------------------------------------------------------------------
 # Fund registry
 # ---------------------------------------------------------------------------

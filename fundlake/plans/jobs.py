@@ -17,18 +17,20 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fundlake.operators.quality import DAILY_DATASET, REGISTRY_DATASET, gate
 from fundlake.operators.warehouse import current_versions
-from fundlake.plans import cleaning, metrics, pipelines, warehouse
+from fundlake.plans import cleaning, metrics, pipelines, upkeep, warehouse
 from fundlake.session import new_work_dir
-from fundlake.sinks.parquet import replace_dataset, stage
+from fundlake.sinks.parquet import read_dataset, replace_dataset, stage
 from fundlake.sources.archives import archive_errors, expand_archives, member_lines
 from fundlake.sources.raw_zone import RawFiles
-from fundlake.sources.tables import read_table
+from fundlake.sources.tables import read_table, table_path
 
 log = logging.getLogger("fundlake")
 
 # Date range used by the period jobs: the first quarter of 2024.
 PERIOD_START = "2024-01-01"
 PERIOD_END = "2024-03-31"
+# The day on which the dimension's history is shown.
+HISTORY_DATE = "2024-01-31"
 # Funds looked up by the lookup job, written in the three ways the raw files write ids
 # (punctuated, bare digits, leading zeros lost).
 LOOKUP_FUNDS = ("98.765.432/0001-95", "00.000.745/0001-53", "10011690000137", "812000138")
@@ -226,19 +228,18 @@ def calendar_gaps(spark: SparkSession, d: str) -> DataFrame:
 
 
 def dedup_fact_history(spark: SparkSession, d: str) -> DataFrame:
-    """Repairs a warehouse copy of the stored facts in place and returns the repaired table."""
-    wh = _warehouse_copy(spark, d, "dedup-fact-history")
+    """Repairs the facts of a warehouse and returns the repaired table."""
+    wh = _warehouse(spark, d, "dedup-fact-history")
     path = wh.path("fact_informe_diario")
-    repaired = warehouse.dedup_facts(spark.read.parquet(path))
-    replace_dataset(repaired, path)
-    return spark.read.parquet(path)
+    replace_dataset(warehouse.dedup_facts(read_dataset(spark, path)), path)
+    return read_dataset(spark, path)
 
 
 def layout_fact(spark: SparkSession, d: str) -> DataFrame:
     """Writes the facts partitioned by month, sorted by fund and date, and reads them back."""
     path = f"{new_work_dir(spark, 'layout-fact')}/fact_informe_diario"
     replace_dataset(warehouse.layout_fact_frame(_fact(spark, d)), path, partition_by=["month"])
-    return spark.read.parquet(path)
+    return read_dataset(spark, path)
 
 
 # --- loading ----------------------------------------------------------------------
@@ -278,12 +279,12 @@ def registry_changes(spark: SparkSession, d: str) -> DataFrame:
 
 
 def scd2_apply_registry(spark: SparkSession, d: str) -> DataFrame:
-    """Applies the registry to a warehouse copy of the dimension, replacing it in one step."""
-    wh = _warehouse_copy(spark, d, "scd2", facts=False)
+    """Applies the registry to a warehouse's dimension, replacing it in one step."""
+    wh = _warehouse(spark, d, "scd2", facts=False)
     path = wh.path("dim_fund")
-    applied = warehouse.scd2_apply(cleaning.clean_registry_tagged(_registry(spark, d)), spark.read.parquet(path), load_date(spark, d))
+    applied = warehouse.scd2_apply(cleaning.clean_registry_tagged(_registry(spark, d)), read_dataset(spark, path), load_date(spark, d))
     replace_dataset(applied, path)
-    return spark.read.parquet(path)
+    return read_dataset(spark, path)
 
 
 def reconcile_stored_facts(spark: SparkSession, d: str) -> DataFrame:
@@ -317,22 +318,22 @@ def publish_datasets(spark: SparkSession, d: str) -> DataFrame:
 
 
 def load_star_schema(spark: SparkSession, d: str) -> DataFrame:
-    wh = _warehouse_copy(spark, d, "load-star-schema")
+    wh = _warehouse(spark, d, "load-star-schema")
     registry, report = _registry(spark, d), _reports(spark, d)
     processed = f"{wh.root}/processed"
     pipelines.process_raw_zone(spark, registry, report, processed).collect()
-    daily = spark.read.parquet(f"{processed}/{pipelines.DAILY_FILE}")
+    daily = read_dataset(spark, f"{processed}/{pipelines.DAILY_FILE}")
     return pipelines.load_star_schema(
         spark, cleaning.clean_registry_tagged(registry), daily, wh, f"{wh.root}/work", load_date(spark, d)
     )
 
 
 def backfill_by_month(spark: SparkSession, d: str) -> DataFrame:
-    wh = _warehouse_copy(spark, d, "backfill")
+    wh = _warehouse(spark, d, "backfill")
     registry, report = _registry(spark, d), _reports(spark, d)
     processed = f"{wh.root}/processed"
     pipelines.process_raw_zone(spark, registry, report, processed).collect()
-    daily = spark.read.parquet(f"{processed}/{pipelines.DAILY_FILE}")
+    daily = read_dataset(spark, f"{processed}/{pipelines.DAILY_FILE}")
     return pipelines.backfill_by_month(
         spark, cleaning.clean_registry_tagged(registry), daily, wh, f"{wh.root}/work", load_date(spark, d)
     )
@@ -356,7 +357,7 @@ def load_report_archives(spark: SparkSession, d: str) -> DataFrame:
 
 
 def refresh_warehouse(spark: SparkSession, d: str) -> DataFrame:
-    wh = _warehouse_copy(spark, d, "refresh")
+    wh = _warehouse(spark, d, "refresh")
     return pipelines.refresh_warehouse(
         spark,
         read_table(spark, d, "registry_lines"),
@@ -368,13 +369,11 @@ def refresh_warehouse(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
-def _warehouse_copy(spark: SparkSession, d: str, name: str, facts: bool = True) -> pipelines.Warehouse:
-    """A fresh warehouse below the checkpoint root holding copies of the stored tables."""
-    wh = pipelines.Warehouse(new_work_dir(spark, name))
-    replace_dataset(_dim(spark, d), wh.path("dim_fund"))
-    if facts:
-        replace_dataset(_fact(spark, d), wh.path("fact_informe_diario"))
-    return wh
+def _warehouse(spark: SparkSession, d: str, name: str, facts: bool = True) -> pipelines.Warehouse:
+    """A new warehouse below the checkpoint root that starts from the stored tables, which stay as they are."""
+    return pipelines.open_warehouse(
+        spark, new_work_dir(spark, name), table_path(d, "fund_versions"), table_path(d, "fund_daily") if facts else None
+    )
 
 
 # --- further fund analytics -------------------------------------------------------
@@ -386,3 +385,45 @@ def quota_reversals(spark: SparkSession, d: str) -> DataFrame:
 
 def monthly_organic_growth(spark: SparkSession, d: str) -> DataFrame:
     return metrics.monthly_organic_growth(_fact(spark, d))
+
+
+def fund_flow_outliers(spark: SparkSession, d: str) -> DataFrame:
+    return metrics.fund_flow_outliers(_fact(spark, d))
+
+
+def fund_risk_vs_class(spark: SparkSession, d: str) -> DataFrame:
+    return metrics.fund_risk_vs_class(_fact(spark, d), _dim(spark, d))
+
+
+def class_totals_from_subclasses(spark: SparkSession, d: str) -> DataFrame:
+    return cleaning.class_totals_from_subclasses(_reports(spark, d))
+
+
+# --- upkeep of stored tables ------------------------------------------------------
+
+
+def registry_history_as_of(spark: SparkSession, d: str) -> DataFrame:
+    return warehouse.history_as_of(_dim(spark, d), HISTORY_DATE)
+
+
+def restate_stored_facts(spark: SparkSession, d: str) -> DataFrame:
+    """Carries corrected report values into a warehouse's facts and returns the table."""
+    path = _warehouse(spark, d, "restate-facts").path("fact_informe_diario")
+    months = upkeep.restate_stored_facts(spark, path, _reports(spark, d))
+    log.info("months restated: %s", months)
+    return read_dataset(spark, path)
+
+
+def extend_calendar(spark: SparkSession, d: str) -> DataFrame:
+    """Extends a warehouse's calendar over all report dates and returns it."""
+    path = pipelines.Warehouse(new_work_dir(spark, "calendar")).path("dim_date")
+    upkeep.extend_calendar(spark, path, _fact(spark, d))
+    return read_dataset(spark, path)
+
+
+def replay_registry_snapshots(spark: SparkSession, d: str) -> DataFrame:
+    """Carries a warehouse's dimension through all registry snapshots and returns it."""
+    path = _warehouse(spark, d, "replay", facts=False).path("dim_fund")
+    lines = read_table(spark, d, "registry_lines").unionByName(read_table(spark, d, "registry_updates"))
+    upkeep.replay_registry_snapshots(spark, path, lines)
+    return read_dataset(spark, path)

@@ -349,3 +349,54 @@ def monthly_organic_growth(fact: DataFrame) -> DataFrame:
     wide = F.try_divide(F.col("net_flow") * F.lit(100), base_nz)
     share = F.coalesce(F.round(narrow, 4), F.round(wide, 4))
     return rows.select("cnpj_fundo", "month", "net_flow", "base_net_assets", share.cast("double").alias("organic_growth_pct"))
+
+
+def fund_flow_outliers(fact: DataFrame, rows: int = 60, least: int = 20, threshold: float = 10.0) -> DataFrame:
+    """Fund-days whose net flow is far outside the fund's own range over the ``rows`` before it.
+
+    One fact per fund and day counts (smallest id), and rows without a flow are left out.
+    The range is the median and 1.4826 times the median deviation from it or, where that is
+    0, 1.2533 times the mean deviation. Rows with fewer than ``least`` before them are not
+    judged. Medians are exact: amounts are whole cents, doubled so that halves stay whole.
+    Where all earlier flows are equal, any other flow is an outlier without a score.
+    """
+    cents = (F.col("capt_liquida_dia") * 100).cast("long")
+    flows = one_fact_per_day(fact.select("informe_id", "cnpj_fundo", "dt_comptc", "capt_liquida_dia")).where("capt_liquida_dia IS NOT NULL")
+    before = Window.partitionBy("cnpj_fundo").orderBy("dt_comptc").rowsBetween(-rows, -1)
+    middle_two = lambda values: F.get(values, F.floor((F.size(values) - 1) / 2).cast("int")) + F.get(values, F.floor(F.size(values) / 2).cast("int"))
+    # inline() settles values once that later steps use for each element of an array
+    settle = lambda df, **values: df.select("*", F.inline(F.array(F.struct(*[v.alias(k) for k, v in values.items()]))))
+    framed = flows.withColumn("cents", cents).withColumn("earlier", F.collect_list("cents").over(before)).where(F.size("earlier") >= least)
+    centred = settle(settle(framed, ordered=F.array_sort("earlier")), middle=middle_two(F.col("ordered")))
+    apart = settle(centred, apart=F.array_sort(F.transform("earlier", lambda x: F.abs(2 * x - F.col("middle")))))
+    measured = settle(apart, typical=middle_two(F.col("apart")), mean=F.aggregate("apart", F.lit(0.0), lambda total, x: total + x) / F.greatest(F.size("apart"), F.lit(1)))
+    scored = measured.select(
+        "cnpj_fundo", "dt_comptc", "capt_liquida_dia", (F.col("middle") / 200).alias("median_flow"),
+        F.when(F.col("typical") > 0, 1.4826 * F.col("typical") / 400).otherwise(1.2533 * F.col("mean") / 200).alias("spread"),
+        (2 * F.col("cents") != F.col("middle")).alias("moved"),
+    ).withColumn("score", F.try_divide(F.col("capt_liquida_dia").cast("double") - F.col("median_flow"), F.when(F.col("spread") > 0, F.col("spread"))))
+    return scored.where((F.abs("score") > threshold) | ((F.col("spread") == 0) & F.col("moved"))).drop("moved")
+
+
+def fund_risk_vs_class(fact: DataFrame, dim: DataFrame) -> DataFrame:
+    """Each fund's yearly volatility, and how its daily returns follow the mean of its class.
+
+    One fact per fund and day counts (smallest id), and rows without a positive quota are
+    left out. A return is over the fund's previous remaining row. The class is that of the
+    current version with the greatest key; funds without one give no row, nor do funds with
+    fewer than two returns. The mean of a class and day is summed up before it is shuffled,
+    so a class that holds most funds stays spread. ``beta`` is null where the class mean
+    never moved on the fund's days.
+    """
+    quotas = one_fact_per_day(fact.select("informe_id", "cnpj_fundo", "dt_comptc", "vl_quota")).where("vl_quota > 0")
+    quota = F.col("vl_quota").cast("double")
+    change = quota / F.lag(quota).over(Window.partitionBy("cnpj_fundo").orderBy("dt_comptc")) - 1
+    classes = fund_attributes(dim).where("classe IS NOT NULL").select("cnpj_fundo", "classe")
+    returns = quotas.withColumn("change", change).where("change IS NOT NULL").join(classes, "cnpj_fundo").select("cnpj_fundo", "classe", "dt_comptc", "change")
+    market = returns.groupBy("classe", "dt_comptc").agg(F.avg("change").alias("market"))
+    yearly = lambda column: F.round(F.stddev_samp(column) * 252**0.5 * 100, 4)
+    beta = F.when(F.max("market") > F.min("market"), F.covar_pop("change", "market") / F.var_pop("market"))
+    return returns.join(market, ["classe", "dt_comptc"]).groupBy("cnpj_fundo", "classe").agg(
+        F.count(F.lit(1)).alias("returns"), yearly("change").alias("volatility_pct"),
+        yearly(F.col("change") - F.col("market")).alias("tracking_error_pct"), F.round(beta, 4).alias("beta"),
+    ).where("returns >= 2")

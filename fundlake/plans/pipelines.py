@@ -8,9 +8,10 @@ stage); the data itself moves only between Spark tasks and the file system.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -21,9 +22,13 @@ from fundlake.operators.warehouse import assign_keys, build_dim_date, known_fund
 from fundlake.plans import cleaning
 from fundlake.plans.warehouse import cast_overflow_rows, cast_to_warehouse, check_constraints
 from fundlake.schemas import DIM_DATE, DIM_FUND, FACT_INFORME
-from fundlake.sinks.parquet import _delete_own, append, dataset_exists, exists, list_names, replace_dataset, stage, swap_in
+from fundlake.session import new_work_dir
+from fundlake.sinks.parquet import adopt, append, dataset_exists, exists, list_names, publish_staged, read_dataset, replace_dataset, stage, stage_version
+from fundlake.sources.landing import land_csv_files
 from fundlake.sources.raw_zone import RawFiles
 
+log = logging.getLogger("fundlake")
+
 REGISTRY_FILE = "cad_fi_processed.parquet"
 DAILY_FILE = "inf_diario_processed.parquet"
 DEFAULT_PREFIX = "processed/cvm"
@@ -41,14 +46,19 @@ class LoadRejected(RuntimeError):
 # ---------------------------------------------------------------------------
 
 
-def processed_daily(report: RawFiles) -> DataFrame:
-    """One cleaned row per fund and day over all files: the smallest file name wins.
+def processed_daily_tagged(report: RawFiles) -> DataFrame:
+    """One cleaned row per fund and day over all files, with its ``file_name, line_no, landed_at``.
 
-    Within that file its first row wins, as in per-file cleaning; one shuffle does both.
+    The smallest file name wins and, within that file, its first row, as in per-file
+    cleaning; one shuffle does both.
     """
     cleaning.check_required_columns(report=report)
-    rows = cleaning.valid_report_rows(report)
-    return first_per_key(rows, ["CNPJ_FUNDO", "DT_COMPTC"], ["file_name", "line_no"]).select(*cleaning.DAILY_COLUMNS)
+    return first_per_key(cleaning.valid_report_rows(report), ["CNPJ_FUNDO", "DT_COMPTC"], ["file_name", "line_no"])
+
+
+def processed_daily(report: RawFiles) -> DataFrame:
+    """The rows of ``processed_daily_tagged`` with the dataset's own columns."""
+    return processed_daily_tagged(report).select(*cleaning.DAILY_COLUMNS)
 
 
 def _gated_write(spark: SparkSession, cleaned: Callable[[], DataFrame], dataset: str, target: str, records_read: Callable[[], int]) -> tuple:
@@ -56,17 +66,12 @@ def _gated_write(spark: SparkSession, cleaned: Callable[[], DataFrame], dataset:
     try:
         df = cleaned()
         read = records_read()
-        tag = uuid.uuid4().hex[:12]
-        staging = f"{target.rstrip('/')}.__staging_{tag}"
-        df.write.mode("errorifexists").parquet(staging)
-        staged = spark.read.parquet(staging)
-        g = gate(staged, dataset, "CNPJ_FUNDO").first()
+        staged = stage_version(df, target)
+        g = gate(spark.read.parquet(staged), dataset, "CNPJ_FUNDO").first()
         if not g["passed"]:
-            _delete_own(spark, staging)
             return (dataset, read, 0, False, g["first_failure"], None)
-        rows = g["records"]
-        swap_in(spark, staging, target, tag)
-        return (dataset, read, rows, True, None, None)
+        publish_staged(spark, target, staged)
+        return (dataset, read, g["records"], True, None, None)
     except Exception as exc:  # the status reports the failure; the other dataset still runs
         return (dataset, read, 0, False, None, f"{type(exc).__name__}: {exc}")
 
@@ -74,8 +79,8 @@ def _gated_write(spark: SparkSession, cleaned: Callable[[], DataFrame], dataset:
 def process_raw_zone(spark: SparkSession, registry: RawFiles, report: RawFiles, processed_dir: str) -> DataFrame:
     """Clean, gate and publish the registry and the daily reports as processed Parquet.
 
-    Each dataset is written to a staging folder, gated on what was written, and
-    swapped into place only when it passes; a failure of one does not stop the other.
+    Each dataset is written, gated on what was written, and becomes current only when it
+    passes; a failure of one does not stop the other.
     """
     out = processed_dir.rstrip("/")
     rows = [
@@ -85,6 +90,47 @@ def process_raw_zone(spark: SparkSession, registry: RawFiles, report: RawFiles,
     return spark.createDataFrame(rows, PROCESS_SCHEMA)
 
 
+def process_csv_folder(spark: SparkSession, folder: str, processed_dir: str) -> DataFrame:
+    """Clean, gate and publish the registry and report files of ``folder``, with counts per file.
+
+    Files named ``cad_fi*.csv`` are registry files and ``inf_diario_fi_*.csv`` daily reports;
+    all others, and subfolders, are passed over. A kind without files is logged as a
+    warning and its dataset stays as it is. Returns ``file_name, dataset, records_read,
+    rows_written``; the latter counts the dataset's rows that came from the file, and is 0
+    where the dataset was not written.
+    """
+    work, out = new_work_dir(spark, "csv-folder"), processed_dir.rstrip("/")
+    kinds = [
+        (REGISTRY_DATASET, "cad_fi*.csv", REGISTRY_FILE, cleaning.clean_registry_tagged, cleaning.REGISTRY_COLUMNS),
+        (DAILY_DATASET, "inf_diario_fi_*.csv", DAILY_FILE, processed_daily_tagged, cleaning.DAILY_COLUMNS),
+    ]
+    parts = []
+    for dataset, glob, name, clean, columns in kinds:
+        lines = land_csv_files(spark, folder, glob)
+        if lines is None:
+            log.warning("%s has no files named %s; the dataset %s stays as it is", folder, glob, dataset)
+            continue
+        files, kept = RawFiles(lines), []
+
+        def cleaned() -> DataFrame:
+            kept.append(stage(clean(files), work, name))
+            return kept[0].select(*columns)
+
+        status = _gated_write(spark, cleaned, dataset, f"{out}/{name}", lambda: files.data().count())
+        if not status[3]:
+            log.error("%s was not written: %s", dataset, status[5] or status[4])
+        read = files.data().groupBy("file_name").agg(F.count(F.lit(1)).alias("records_read"))
+        counts = files.headers().select("file_name").join(read, "file_name", "left")
+        if status[3]:
+            counts = counts.join(kept[0].groupBy("file_name").agg(F.count(F.lit(1)).alias("rows_written")), "file_name", "left")
+        else:
+            counts = counts.withColumn("rows_written", F.lit(0).cast("long"))
+        parts.append(counts.select("file_name", F.lit(dataset).alias("dataset"), "records_read", "rows_written").na.fill(0))
+    if not parts:
+        return spark.createDataFrame([], "file_name string, dataset string, records_read bigint, rows_written bigint")
+    return reduce(DataFrame.unionByName, parts)
+
+
 def publish_datasets(spark: SparkSession, processed_dir: str, root: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Copy every ``*.parquet`` dataset of ``processed_dir`` to ``root/prefix/name``.
 
@@ -100,10 +146,12 @@ def publish_datasets(spark: SparkSession, processed_dir: str, root: str, prefix:
             continue
         target = f"{clean_prefix}/{name}"
         try:
-            src = spark.read.parquet(f"{processed_dir.rstrip('/')}/{name}")
+            if not dataset_exists(spark, f"{processed_dir.rstrip('/')}/{name}"):
+                continue
+            src = read_dataset(spark, f"{processed_dir.rstrip('/')}/{name}")
             dst_path = f"{root.rstrip('/')}/{target}"
             replace_dataset(src, dst_path)
-            dst = spark.read.parquet(dst_path)
+            dst = read_dataset(spark, dst_path)
             a, b = _fingerprint(src), _fingerprint(dst)
             rows.append((name, target, int(b[0]), a == b))
         except Exception:  # reported as a failed copy
@@ -134,7 +182,7 @@ class Warehouse:
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         schema = {"dim_fund": DIM_FUND, "dim_date": DIM_DATE, "fact_informe_diario": FACT_INFORME}[table]
         if dataset_exists(spark, self.path(table)):
-            return spark.read.parquet(self.path(table))
+            return read_dataset(spark, self.path(table))
         return spark.createDataFrame([], schema)
 
     def has_table(self, spark: SparkSession, table: str) -> bool:
@@ -147,6 +195,18 @@ def seed_warehouse(spark: SparkSession, wh: Warehouse, fund_versions: DataFrame,
     replace_dataset(fund_daily, wh.path("fact_informe_diario"))
 
 
+def open_warehouse(spark: SparkSession, root: str, fund_versions: str, fund_daily: str | None = None) -> Warehouse:
+    """A warehouse at ``root`` that starts from tables stored elsewhere, without copying them.
+
+    Loads add their own files below ``root``; the stored tables never change.
+    """
+    wh = Warehouse(root)
+    adopt(spark, fund_versions, wh.path("dim_fund"))
+    if fund_daily:
+        adopt(spark, fund_daily, wh.path("fact_informe_diario"))
+    return wh
+
+
 def _dimension_rows(registry_tagged: DataFrame, dim: DataFrame, as_of) -> DataFrame:
     reg = registry_as_dimension(registry_tagged)
     new = unknown_funds(reg, dim)
@@ -265,6 +325,14 @@ def backfill_by_month(
 # ---------------------------------------------------------------------------
 
 
+def latest_landed(rows: DataFrame) -> DataFrame:
+    """Per fund and day, the row of the latest-landed file (ties: greater name), and within it the first line."""
+    return first_per_key(
+        rows.withColumn("_neg_line", -F.col("line_no")),
+        ["CNPJ_FUNDO", "DT_COMPTC"], ["landed_at", "file_name", "_neg_line"], descending=True,
+    )
+
+
 def merge_report_corrections(spark: SparkSession, report: RawFiles, target: str) -> DataFrame:
     """Upsert cleaned rows into the dataset at ``target``: the latest-landed file wins.
 
@@ -272,16 +340,12 @@ def merge_report_corrections(spark: SparkSession, report: RawFiles, target: str)
     can run file by file in any order and repeat without changing the result.
     """
     cleaning.check_required_columns(report=report)
-    # per pair: the latest-landed file (ties: greater name), and within it the first line
-    latest = first_per_key(
-        cleaning.valid_report_rows(report).withColumn("_neg_line", -F.col("line_no")),
-        ["CNPJ_FUNDO", "DT_COMPTC"], ["landed_at", "file_name", "_neg_line"], descending=True,
-    )
+    latest = latest_landed(cleaning.valid_report_rows(report))
     incoming = latest.select(
         *cleaning.DAILY_COLUMNS, F.col("file_name").alias("FILE_NAME"), F.col("landed_at").alias("LANDED_AT")
     )
     if dataset_exists(spark, target):
-        current = spark.read.parquet(target)
+        current = read_dataset(spark, target)
         both = current.unionByName(incoming)
     else:
         both = incoming
@@ -294,7 +358,7 @@ def merge_report_corrections(spark: SparkSession, report: RawFiles, target: str)
         F.col("w.FILE_NAME").alias("FILE_NAME"), F.col("w.LANDED_AT").alias("LANDED_AT"),
     )
     replace_dataset(merged, target)
-    return spark.read.parquet(target).drop("LANDED_AT")
+    return read_dataset(spark, target).drop("LANDED_AT")
 
 
 # ---------------------------------------------------------------------------
@@ -334,7 +398,7 @@ def refresh_warehouse(
     stages.append(("process", all(s["passed"] for s in status), daily_status["rows_written"], errors))
 
     try:
-        daily = spark.read.parquet(f"{processed_dir}/{DAILY_FILE}")
+        daily = read_dataset(spark, f"{processed_dir}/{DAILY_FILE}")
         registry_tagged = cleaning.clean_registry_tagged(registry)
         load = load_star_schema(spark, registry_tagged, daily, wh, work_dir, as_of).collect()
         facts = [r for r in load if r["table_name"] == "fact_informe_diario"][0]["rows_added"]

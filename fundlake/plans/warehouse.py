@@ -17,7 +17,7 @@ from fundlake.functions.dates import month_key
 from fundlake.functions.numbers import MEASURE_TYPE
 from fundlake.operators import quality
 from fundlake.operators.conform import lowercase_columns
-from fundlake.operators.dedup import first_per_key
+from fundlake.operators.dedup import first_per_key, last_per_key
 from fundlake.operators.warehouse import (
     DIM_FUND_ATTRIBUTES,
     assign_keys,
@@ -30,7 +30,7 @@ from fundlake.operators.warehouse import (
     tracked_differ,
     unknown_funds,
 )
-from fundlake.schemas import FACT_CASTS, LENGTH_LIMITS, NOT_NULL, PRIMARY_KEYS
+from fundlake.schemas import FACT_CASTS, LENGTH_LIMITS, NOT_NULL, PRIMARY_KEYS, UNIQUE
 from fundlake.session import broadcast_if_small
 
 
@@ -76,12 +76,19 @@ def point_in_time_fund_join(fact: DataFrame, dim: DataFrame) -> DataFrame:
     return best.select("informe_id", "cnpj_fundo", "dt_comptc", F.col("b.fund_sk").alias("fund_sk"), F.col("b.denom_social").alias("denom_social"))
 
 
+def history_as_of(dim: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """Each fund's version that was valid on ``as_of``, as stored now; of several, the greatest key."""
+    day = F.lit(str(as_of)).cast("date")
+    valid = (F.col("valid_from") <= day) & (F.col("valid_to").isNull() | (F.col("valid_to") >= day))
+    return last_per_key(dim.where(valid), ["cnpj_fundo"], ["fund_sk"]).drop("_rank")
+
+
 def check_constraints(spark: SparkSession, dim: DataFrame, fact: DataFrame, dates: DataFrame | None = None) -> DataFrame:
-    """Not-null, primary-key and length violations of the stored star schema, zeros included."""
+    """Not-null, key, uniqueness and length violations of the stored star schema, zeros included."""
     tables = {"dim_fund": dim, "fact_informe_diario": fact}
     if dates is not None:
         tables["dim_date"] = dates
-    return quality.check_constraints(spark, tables, NOT_NULL, PRIMARY_KEYS, LENGTH_LIMITS)
+    return quality.check_constraints(spark, tables, NOT_NULL, PRIMARY_KEYS, LENGTH_LIMITS, UNIQUE)
 
 
 def calendar_gaps(spark: SparkSession, fact: DataFrame, start="2024-01-01", end="2024-12-31") -> DataFrame:

@@ -53,6 +53,7 @@ NOT_NULL = {
     "dim_date": ["date_id", "full_date", "day", "month", "month_name", "quarter", "year"],
 }
 PRIMARY_KEYS = {"dim_fund": "fund_sk", "fact_informe_diario": "informe_id", "dim_date": "date_id"}
+UNIQUE = {"dim_date": ["full_date"]}
 # Maximum text lengths in characters (the VARCHAR sizes of the warehouse DDL).
 LENGTH_LIMITS = {
     "dim_fund": {
@@ -60,6 +61,7 @@ LENGTH_LIMITS = {
         "admin": 255, "gestor": 255, "sg_uf": 2, "municipio": 150,
     },
     "fact_informe_diario": {"cnpj_fundo": 14},
+    "dim_date": {"month_name": 20},
 }
 
 

@@ -1,25 +1,43 @@
-"""Parquet writers that are safe to rerun, on any Hadoop file system.
-
-A dataset is replaced by writing it to a fresh staging folder beside the target
-and then swapping folders, so readers never see a half-written dataset. A run that
-stops before the swap leaves the previous version in place; one that stops within it
-leaves both versions complete beside the target, and ``dataset_exists``, which every
-job asks before it reads or replaces, puts the new one in place. The previous version is kept
-beside the target as ``<target>.__retired_<tag>``: removing old versions is left to
-the storage's retention rules. Only folders made by the same call (a staging
-folder of a dataset that fails its gate) are ever removed.
+"""Parquet datasets that change all at once, on any Hadoop file system.
+
+A dataset is a folder. Each write puts its rows into a new folder below it and then adds
+a small version file, which names the folders that make up the dataset from then on:
+
+    dim_fund/_data-3f0c.../part-*.parquet
+    dim_fund/_versions/00000001
+
+The last version file counts. A run that stops before it is written changes nothing, and
+readers never see half a write. Appending names one folder more, and folders that did not
+change are named again instead of copied. A version file is created under a number that
+must be free, so of two writers at once one fails. Nothing is removed: old folders are left
+to the storage's retention rules.
+
+``read_dataset`` reads the current version; it reads a plain Parquet folder too.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+VERSIONS = "_versions"
+
+
+@dataclass(frozen=True)
+class Version:
+    """Folders that make up a dataset, and the names of steps already applied to it."""
+
+    number: int
+    folders: tuple[str, ...]
+    applied: tuple[str, ...] = ()
+
 
 def _fs(spark: SparkSession, path: str):
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
@@ -28,66 +46,131 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def dataset_exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a dataset at ``path``, once a swap that stopped halfway is finished."""
-    if exists(spark, path):
-        return True
-    _, p = _fs(spark, path)
-    if p.getParent() is None or not exists(spark, str(p.getParent())):
-        return False
-    names = set(list_names(spark, str(p.getParent())))
-    retired = f"{p.getName()}.__retired_"
-    for tag in (n.removeprefix(retired) for n in names if n.startswith(retired)):
-        if f"{p.getName()}.__staging_{tag}" in names:
-            _rename(spark, f"{path.rstrip('/')}.__staging_{tag}", path)
-            return True
-    return False
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries directly below ``folder`` (sorted)."""
     fs, p = _fs(spark, folder)
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
-def _rename(spark: SparkSession, src: str, dst: str) -> None:
-    fs, s = _fs(spark, src)
-    _, d = _fs(spark, dst)
-    parent = d.getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    if not fs.rename(s, d):
-        raise IOError(f"could not move {src} to {dst}")
+def current_version(spark: SparkSession, path: str) -> Version | None:
+    """The version that counts now; a plain Parquet folder is version 0 of itself. None where nothing is."""
+    path = path.rstrip("/")
+    if not exists(spark, path):
+        return None
+    numbers = [n for n in list_names(spark, f"{path}/{VERSIONS}") if n.isdigit()] if exists(spark, f"{path}/{VERSIONS}") else []
+    if not numbers:
+        written = any(not name.startswith(("_", ".")) for name in list_names(spark, path))
+        return Version(0, (path,)) if written else None
+    fs, file = _fs(spark, f"{path}/{VERSIONS}/{numbers[-1]}")
+    stream = fs.open(file)
+    try:
+        stored = json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+    # folders of the dataset itself are named relative to it, so that it can be moved
+    folders = (f if "/" in f.split("/month=")[0] else f"{path}/{f}" for f in stored["folders"])
+    return Version(int(numbers[-1]), tuple(folders), tuple(stored["applied"]))
+
+
+def _publish(spark: SparkSession, path: str, version: Version) -> None:
+    """Makes ``version`` the current one, in one step."""
+    path = path.rstrip("/")
+    folders = [f.removeprefix(f"{path}/") for f in version.folders]
+    fs, draft = _fs(spark, f"{path}/{VERSIONS}/draft-{uuid.uuid4().hex}")
+    out = fs.create(draft)
+    out.write(bytearray(json.dumps({"folders": folders, "applied": version.applied}).encode()))
+    out.close()
+    _, final = _fs(spark, f"{path}/{VERSIONS}/{version.number + 1:08d}")
+    if fs.exists(final) or not fs.rename(draft, final):
+        raise IOError(f"{path} was changed by another writer; this change was not made")
+
+
+def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    folder = f"{path.rstrip('/')}/_data-{uuid.uuid4().hex[:12]}"
+    writer = df.write.mode("errorifexists")
+    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(folder)
+    return folder
 
 
-def _delete_own(spark: SparkSession, path: str) -> None:
-    fs, p = _fs(spark, path)
-    fs.delete(p, True)
+def _next(spark: SparkSession, path: str) -> Version:
+    return current_version(spark, path) or Version(0, ())
+
+
+def dataset_exists(spark: SparkSession, path: str) -> bool:
+    return current_version(spark, path) is not None
 
 
-def replace_dataset(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
-    """Write ``df`` as the new version of the dataset at ``path``; returns the rows written.
+def read_dataset(spark: SparkSession, path: str, months: Iterable[int] | None = None) -> DataFrame:
+    """The current version of the dataset at ``path``.
 
-    The rows are written once, to a staging folder, and counted from the written files.
-    The previous version, if any, is moved aside (kept) before the new one takes its place.
+    ``months`` (yyyyMM) limits the folders read where the dataset is stored by month.
+    """
+    version = current_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no dataset at {path}")
+    wanted = None if months is None else {f"month={m}" for m in months}
+    folders = [f for f in version.folders if wanted is None or "/month=" not in f or f.rsplit("/", 1)[1] in wanted]
+    if not folders:
+        return spark.read.parquet(version.folders[0]).limit(0)
+    return spark.read.parquet(*folders)
+
+
+def stage_version(df: DataFrame, path: str) -> str:
+    """Writes ``df`` below ``path`` without making it current; ``publish_staged`` does that."""
+    return _write(df, path)
+
+
+def publish_staged(spark: SparkSession, path: str, folder: str) -> None:
+    """Makes a staged folder the whole dataset."""
+    _publish(spark, path, replace(_next(spark, path), folders=(folder,)))
+
+
+def replace_dataset(df: DataFrame, path: str, partition_by: list[str] | None = None, applied: str | None = None) -> int:
+    """Makes ``df`` the whole dataset at ``path``; returns the rows written.
+
+    ``df`` may read the version that it replaces. ``applied`` is recorded as a step that
+    the new version includes.
     """
     spark = df.sparkSession
-    tag = uuid.uuid4().hex[:12]
-    staging = f"{path.rstrip('/')}.__staging_{tag}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(staging)
-    rows = spark.read.parquet(staging).count()
-    swap_in(spark, staging, path, tag)
-    return rows
+    folder = _write(df, path, partition_by)
+    before = _next(spark, path)
+    _publish(spark, path, replace(before, folders=(folder,), applied=before.applied + ((applied,) if applied else ())))
+    return spark.read.parquet(folder).count()
+
+
+def replace_months(df: DataFrame, path: str, months: Iterable[int]) -> None:
+    """Puts ``df``, with its column ``month`` (yyyyMM), in the place of ``months``; other months' files stay.
+
+    A dataset that is not stored by month yet is replaced as a whole, so ``df`` must then
+    hold all its months.
+    """
+    spark = df.sparkSession
+    folder = _write(df, path, ["month"])
+    new = [f"{folder}/{name}" for name in list_names(spark, folder) if name.startswith("month=")] or [folder]
+    gone, before = {f"month={m}" for m in months}, _next(spark, path)
+    kept = [f for f in before.folders if "/month=" in f and f.rsplit("/", 1)[1] not in gone]
+    _publish(spark, path, replace(before, folders=(*kept, *new)))
 
 
-def swap_in(spark: SparkSession, staging: str, path: str, tag: str) -> None:
-    """Put the folder ``staging`` at ``path``, moving a previous version aside (kept)."""
-    if dataset_exists(spark, path):
-        _rename(spark, path, f"{path.rstrip('/')}.__retired_{tag}")
-    _rename(spark, staging, path)
+def by_month(spark: SparkSession, path: str) -> bool:
+    """Whether all folders of the dataset hold one month each."""
+    version = current_version(spark, path)
+    return version is not None and all("/month=" in f for f in version.folders)
+
+
+def append(df: DataFrame, path: str) -> None:
+    """Adds rows to a dataset (matched by column name), or starts it."""
+    spark = df.sparkSession
+    folder, before = _write(df, path), _next(spark, path)
+    _publish(spark, path, replace(before, folders=(*before.folders, folder)))
+
+
+def adopt(spark: SparkSession, source: str, path: str) -> None:
+    """Starts a dataset at ``path`` from the files of the one at ``source``, which stay there uncopied and unchanged."""
+    found = current_version(spark, source)
+    if found is None:
+        raise FileNotFoundError(f"no dataset at {source}")
+    _publish(spark, path, replace(_next(spark, path), folders=found.folders))
 
 
 def stage(df: DataFrame, work_dir: str, name: str) -> DataFrame:
@@ -95,8 +178,3 @@ def stage(df: DataFrame, work_dir: str, name: str) -> DataFrame:
     path = f"{work_dir.rstrip('/')}/{name}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def append(df: DataFrame, path: str) -> None:
-    """Append rows to a Parquet table (matched by column name, as the table is written)."""
-    df.write.mode("append").parquet(path)
