@@ -13,7 +13,7 @@ def normalize_cnpj(c: Column) -> Column:
     truncate a 15-digit value to a valid-looking 14, so only short values are padded.
     """
     digits = F.regexp_replace(F.coalesce(c, F.lit("")), "[^0-9]", "")
-    return F.when(F.length(digits) < CNPJ_LENGTH, F.lpad(digits, CNPJ_LENGTH, "0")).otherwise(digits)
+    return F.lpad(digits, F.greatest(F.length(digits), F.lit(CNPJ_LENGTH)), F.lit("0"))
 
 
 def is_valid_cnpj(normalized: Column) -> Column:

@@ -32,6 +32,11 @@ def raise_for_missing(rows: Iterable) -> None:
         raise MissingColumnsError("; ".join(problems))
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """The same rows, with columns that later filters and columns read instead of computing them again."""
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def lowercase_columns(df: DataFrame) -> DataFrame:
     """Column names in lower case, as the warehouse names them."""
     return df.toDF(*[c.lower() for c in df.columns])

@@ -52,14 +52,16 @@ def max_key(df: DataFrame, key: str) -> int:
 def assign_keys(rows: DataFrame, order: Sequence[str], base: int, key: str, work_dir: str | None = None) -> DataFrame:
     """Keys ``base+1, base+2, ...`` in ``order``, gap-free, without a single-task window.
 
-    Rows are range-partitioned on ``order`` and numbered within their partition; that
-    numbering is written once (so a recomputation after a lost executor cannot pick
+    Rows are range-partitioned on ``order``, their only shuffle, and numbered as they are
+    sorted within their partition; that numbering is written once (so a recomputation after a lost executor cannot pick
     other range bounds), each partition's offset is the running sum of the sizes of
     the partitions before it (one row per partition), and the key is base + offset +
     number.
     """
-    ranged = rows.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
-    numbered = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # the lower 33 bits of this id count the rows of a partition from 0
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    numbered = ranged.withColumns({"_part": F.spark_partition_id(), "_rn": place + 1})
     numbered = stage(numbered, work_dir or new_work_dir(rows.sparkSession, "keys"), "numbered")
     sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -16,7 +16,7 @@ from fundlake.functions.dates import ISO_FORMAT, parse_date
 from fundlake.functions.ids import is_valid_cnpj, normalize_cnpj
 from fundlake.functions.numbers import MEASURE_TYPE, measure_parses, parse_measure
 from fundlake.functions.text import PLACEHOLDER
-from fundlake.operators.conform import drop_null_keys, fill_text_nulls, filter_valid_cnpj, raise_for_missing, resolve_class
+from fundlake.operators.conform import computed_once, drop_null_keys, fill_text_nulls, filter_valid_cnpj, raise_for_missing, resolve_class
 from fundlake.operators.dedup import first_per_key, losers
 from fundlake.session import broadcast_if_small
 from fundlake.sources.raw_zone import REGISTRY_COLUMNS, REPORT_ID_CANDIDATES, REPORT_MEASURES, RawFiles
@@ -246,19 +246,36 @@ def clean_daily_tagged(rf: RawFiles, formats: Sequence[str] = (ISO_FORMAT,), che
     """
     if check:
         check_required_columns(report=rf)
-    return first_per_key(valid_report_rows(rf, formats), ["file_name", "CNPJ_FUNDO", "DT_COMPTC"], ["line_no"])
+    return with_measures(first_per_key(keyed_report_rows(rf, formats), ["file_name", "CNPJ_FUNDO", "DT_COMPTC"], ["line_no"]))
 
 
-def valid_report_rows(rf: RawFiles, formats: Sequence[str] = (ISO_FORMAT,)) -> DataFrame:
-    """Typed report rows with a date and a valid id, before any de-duplication.
+def keyed_report_rows(rf: RawFiles, formats: Sequence[str] = (ISO_FORMAT,)) -> DataFrame:
+    """Report records with a date and a valid id; their measures are still text.
 
-    Columns: ``file_name, line_no, landed_at`` and the cleaned columns. A winner chosen
-    over these rows by an order that starts with the file (or its landing) and ends with
-    the line number is also its file's first row, so one pass replaces two.
+    Columns: ``file_name, line_no, landed_at, CNPJ_FUNDO, DT_COMPTC`` and the six measures,
+    '0' where the file lacks one. De-duplicating these rows first leaves fewer amounts to
+    parse. A winner chosen by an order that starts with the file (or its landing) and ends
+    with the line number is also its file's first row, so one pass replaces two.
     """
-    typed = typed_report_rows(rf, formats)
-    rows = filter_valid_cnpj(drop_null_keys(typed, ["CNPJ_FUNDO", "DT_COMPTC"]))
-    return rows.select("file_name", "line_no", "landed_at", *DAILY_COLUMNS)
+    cells = raw_report_cells(rf)
+    rows = computed_once(cells.select(
+        "file_name", "line_no", "landed_at",
+        normalize_cnpj(F.col("CNPJ_FUNDO")).alias("CNPJ_FUNDO"), parse_date(F.col("DT_COMPTC"), formats).alias("DT_COMPTC"),
+        *[F.when(F.col(f"has_{m}"), F.col(m)).otherwise("0").alias(m) for m in REPORT_MEASURES],
+    ))
+    return filter_valid_cnpj(drop_null_keys(rows, ["CNPJ_FUNDO", "DT_COMPTC"]))
+
+
+def with_measures(rows: DataFrame) -> DataFrame:
+    """``keyed_report_rows`` with their measures as numbers, and the net flow."""
+    typed = rows.withColumns({m: parse_measure(F.col(m)) for m in REPORT_MEASURES})
+    net = (F.col("CAPTC_DIA") - F.col("RESG_DIA")).try_cast(MEASURE_TYPE)
+    return typed.withColumn("CAPT_LIQUIDA_DIA", net).select("file_name", "line_no", "landed_at", *DAILY_COLUMNS)
+
+
+def valid_report_rows(rf: RawFiles, formats: Sequence[str] = (ISO_FORMAT,)) -> DataFrame:
+    """Typed report rows with a date and a valid id, before any de-duplication."""
+    return with_measures(keyed_report_rows(rf, formats))
 
 
 def reported_values(rf: RawFiles) -> DataFrame:

@@ -53,7 +53,8 @@ def processed_daily_tagged(report: RawFiles) -> DataFrame:
     cleaning; one shuffle does both.
     """
     cleaning.check_required_columns(report=report)
-    return first_per_key(cleaning.valid_report_rows(report), ["CNPJ_FUNDO", "DT_COMPTC"], ["file_name", "line_no"])
+    rows = cleaning.keyed_report_rows(report)
+    return cleaning.with_measures(first_per_key(rows, ["CNPJ_FUNDO", "DT_COMPTC"], ["file_name", "line_no"]))
 
 
 def processed_daily(report: RawFiles) -> DataFrame:
@@ -340,7 +341,7 @@ def merge_report_corrections(spark: SparkSession, report: RawFiles, target: str)
     can run file by file in any order and repeat without changing the result.
     """
     cleaning.check_required_columns(report=report)
-    latest = latest_landed(cleaning.valid_report_rows(report))
+    latest = cleaning.with_measures(latest_landed(cleaning.keyed_report_rows(report)))
     incoming = latest.select(
         *cleaning.DAILY_COLUMNS, F.col("file_name").alias("FILE_NAME"), F.col("landed_at").alias("LANDED_AT")
     )

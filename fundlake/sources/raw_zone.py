@@ -20,13 +20,11 @@ from fundlake.functions.text import normalize_header_name
 from fundlake.session import broadcast_if_small, new_work_dir
 from fundlake.sources.records import (
     CHUNK_LINES,
-    chunk_entries,
-    line_states,
     null_if_na,
     null_na_fields,
-    records_from_states,
-    unquote,
-    with_tokens,
+    record_texts,
+    spanning_lines,
+    with_fields,
 )
 
 # Id column names of daily-report files, in order of preference.
@@ -61,18 +59,17 @@ class RawFiles:
         return self._work_dir
 
     @property
-    def tokens(self) -> DataFrame:
-        """Every record (headers included) with its fields as written, from the work table.
+    def stored(self) -> DataFrame:
+        """Every record (headers included) with its field texts, from the work table.
 
-        The lines are scanned and shuffled once, into the line-state table; records are
-        resolved from it and written; every later use reads that records table.
+        The few lines of records that span several are found and written first. Spark then
+        knows their size, and takes them out of the lines without shuffling these.
         """
         if self._fields is None:
-            states_path, path = f"{self._dir()}/line_states", f"{self._dir()}/records"
-            line_states(self.lines, self.chunk_lines).write.mode("errorifexists").parquet(states_path)
-            states = self.spark.read.parquet(states_path)
-            records = records_from_states(states, chunk_entries(states))
-            with_tokens(records).write.mode("errorifexists").parquet(path)
+            spans, path = f"{self._dir()}/spanning_lines", f"{self._dir()}/records"
+            spanning_lines(self.lines, self.chunk_lines).write.mode("errorifexists").parquet(spans)
+            records = record_texts(self.lines, self.spark.read.parquet(spans))
+            with_fields(records).write.mode("errorifexists").parquet(path)
             self._fields = self.spark.read.parquet(path)
         return self._fields
 
@@ -80,14 +77,14 @@ class RawFiles:
     def files(self) -> DataFrame:
         """One row per file: ``file_name, landed_at, header_line, raw_names, names``."""
         if self._files is None:
-            first = self.tokens.groupBy("file_name").agg(F.min(F.struct("line_no", "tokens", "landed_at")).alias("h"))
+            first = self.stored.groupBy("file_name").agg(F.min(F.struct("line_no", "fields", "landed_at")).alias("h"))
             path = f"{self._dir()}/files"
             first.select(
                 "file_name",
                 F.col("h.landed_at").alias("landed_at"),
                 F.col("h.line_no").alias("header_line"),
-                F.transform("h.tokens", unquote).alias("raw_names"),
-                F.transform(F.transform("h.tokens", unquote), normalize_header_name).alias("names"),
+                F.col("h.fields").alias("raw_names"),
+                F.transform("h.fields", normalize_header_name).alias("names"),
             ).write.mode("errorifexists").parquet(path)
             self._files = self.spark.read.parquet(path)
         return self._files
@@ -100,17 +97,16 @@ class RawFiles:
 
     def _with_header_line(self) -> DataFrame:
         small = broadcast_if_small(self.files.select("file_name", "header_line"), self.file_count)
-        return self.tokens.join(small, "file_name", "inner")
+        return self.stored.join(small, "file_name", "inner")
 
     @property
     def records(self) -> DataFrame:
         """``file_name, line_no, landed_at, is_header, fields``; data cells with NA tokens are null."""
         r = self._with_header_line()
         is_header = F.col("line_no") == F.col("header_line")
-        fields = F.transform("tokens", unquote)
         return r.select(
             "file_name", "line_no", "landed_at", is_header.alias("is_header"),
-            F.when(is_header, fields).otherwise(null_na_fields(fields)).alias("fields"),
+            F.when(is_header, F.col("fields")).otherwise(null_na_fields(F.col("fields"))).alias("fields"),
         )
 
     def headers(self) -> DataFrame:
@@ -120,8 +116,7 @@ class RawFiles:
     def data(self) -> DataFrame:
         """Data records (every record but its file's header): ``file_name, line_no, landed_at, fields``."""
         r = self._with_header_line().where(F.col("line_no") != F.col("header_line"))
-        fields = null_na_fields(F.transform("tokens", unquote))
-        return r.select("file_name", "line_no", "landed_at", fields.alias("fields"))
+        return r.select("file_name", "line_no", "landed_at", null_na_fields(F.col("fields")).alias("fields"))
 
     def positions(self, wanted: Mapping[str, Sequence[str]]) -> DataFrame:
         """Per file, the 1-based position of each wanted column, or null when absent.
@@ -143,11 +138,11 @@ class RawFiles:
         file's header has it.
         """
         pos = broadcast_if_small(self.positions(wanted).drop("names"), self.file_count)
-        joined = self.tokens.join(pos, "file_name", "inner").where(F.col("line_no") != F.col("header_line"))
+        joined = self.stored.join(pos, "file_name", "inner").where(F.col("line_no") != F.col("header_line"))
         out = [F.col("file_name"), F.col("line_no"), F.col("landed_at")]
         for name in wanted:
             p = F.col(f"pos_{name}")
-            cell = null_if_na(unquote(F.get(F.col("tokens"), p - 1)))
+            cell = null_if_na(F.get(F.col("fields"), p - 1))
             out.append(F.when(p.isNotNull(), cell).alias(name))
             out.append(p.isNotNull().alias(f"has_{name}"))
         return joined.select(*out)

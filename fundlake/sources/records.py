@@ -5,18 +5,15 @@ The raw zone stores every landed CSV file as one row per physical line
 lines when a quoted field holds a line break, so whether a line starts inside
 quotes depends on the parity of all quote characters before it in its file.
 
-The decode shuffles the lines once, however large a single file is:
-
-1. ``line_states``: lines are hash-partitioned by (file, chunk), a chunk being
-   ``chunk_lines`` consecutive line numbers, so no task holds more than one chunk
-   of a file. How a line ends, inside quotes or not, is found for both ways it may
-   start, and one window per chunk chains that from the chunk's start;
-2. ``chunk_entries``: the chunks' last lines, chained over the earlier chunks of each
-   file (a small window), give the quote state at each chunk's start;
-3. ``records_from_states``: each line's state at start and end follows. Lines that
-   hold a whole record pass straight on; only the lines of multi-line records
-   (rare) take a small branch that finds each line's record start across chunk
-   borders and joins the record's lines with line feeds.
+The text of the lines is never shuffled, however large a file is. What is shuffled are
+line numbers and quote states, and only of lines that can change the state:
+
+1. ``_turning_lines`` finds how a line with quotes ends, inside them or not, for both ways
+   it may start. Lines that end as they start, such as all without quotes, drop out;
+2. windows over (file, chunk), a chunk being ``chunk_lines`` consecutive line numbers, and
+   then over each file's chunks chain the states, so no task holds more than a chunk;
+3. ``spanning_lines`` gives the lines of records that span several lines, which are few.
+   They are taken out of the lines by a join with that small table and put together.
 
 Fields are then split with one linear regular expression per record.
 """
@@ -93,19 +90,16 @@ def null_na_fields(fields: Column) -> Column:
     return F.transform(fields, null_if_na)
 
 
-def line_states(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
-    """Per line: its text, and the quote states around it for both states its chunk may start in.
-
-    The only shuffle of the decode: lines are hash-partitioned by (file, chunk), and
-    windows per chunk, ordered by line number, chain the states.
-    """
-    states = (
-        lines.select("file_name", "line_no", "landed_at", decode_line(F.col("line")).alias("text"))
-        .withColumn("if_out", F.col("text").rlike(OPEN_FROM_OUTSIDE).cast("int"))
-        .withColumn("if_in", F.col("text").rlike(OPEN_FROM_INSIDE).cast("int"))
-        .withColumn("chunk", F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("long"))
+def _turning_lines(lines: DataFrame, chunk_lines: int) -> DataFrame:
+    """Lines that do not always end in the state they start in, with the states chained along their chunk."""
+    text = F.decode("line", ENCODING)
+    quoted = lines.select("file_name", "line_no", text.alias("text")).where(F.contains("text", F.lit(QUOTE)))
+    plain = F.regexp_replace("text", "\r\\z", "")
+    states = quoted.select(
+        "file_name", "line_no", F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("long").alias("chunk"),
+        plain.rlike(OPEN_FROM_OUTSIDE).cast("int").alias("if_out"), plain.rlike(OPEN_FROM_INSIDE).cast("int").alias("if_in"),
     )
-    return _chained(states, ["file_name", "chunk"], "line_no")
+    return _chained(states.where("if_out = 1 OR if_in = 0"), ["file_name", "chunk"], "line_no")
 
 
 def chunk_entries(states: DataFrame) -> DataFrame:
@@ -115,60 +109,45 @@ def chunk_entries(states: DataFrame) -> DataFrame:
     return _chained(chunks, ["file_name"], "chunk").select("file_name", "chunk", F.col("start_if_out").alias("entry"))
 
 
-def records_from_states(states: DataFrame, entries: DataFrame) -> DataFrame:
-    """Records ``file_name, line_no, landed_at, text`` from line states and chunk entries."""
+def spanning_lines(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """Lines of records that span several: ``file_name, line_no``, and the record's first line ``record_start``.
+
+    A quote that is never closed makes one record of the rest of its file.
+    """
+    states = _turning_lines(lines, chunk_lines)
     inside = F.col("entry") == 1
-    resolved = states.join(entries, ["file_name", "chunk"], "inner").withColumns(
-        {
-            "start_par": F.when(inside, F.col("start_if_in")).otherwise(F.col("start_if_out")),
-            "end_par": F.when(inside, F.col("if_in")).otherwise(F.col("if_out")),
-        }
+    resolved = states.join(chunk_entries(states), ["file_name", "chunk"]).select(
+        "file_name", "line_no",
+        F.when(inside, F.col("start_if_in")).otherwise(F.col("start_if_out")).alias("starts"),
+        F.when(inside, F.col("if_in")).otherwise(F.col("if_out")).alias("ends"),
     )
-    whole = (F.col("start_par") == 0) & (F.col("end_par") == 0)
-    singles = resolved.where(whole & (F.length("text") > 0)).select("file_name", "line_no", "landed_at", "text")
-    return singles.unionByName(_multi_line_records(resolved.where(~whole)))
+    # lines that open a record and lines that close one take turns
+    turns = resolved.where("starts <> ends").withColumn("closes", F.lead("line_no").over(Window.partitionBy("file_name").orderBy("line_no")))
+    ends = lines.groupBy("file_name").agg(F.max("line_no").alias("last_line"))
+    spans = turns.where("ends = 1").join(ends, "file_name")
+    return spans.select("file_name", F.col("line_no").alias("record_start"), F.explode(F.sequence("line_no", F.coalesce("closes", "last_line"))).alias("line_no"))
 
 
-def record_texts(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
-    """Group physical lines into records: ``file_name, line_no`` (first line), ``landed_at, text``.
+def record_texts(lines: DataFrame, spanning: DataFrame) -> DataFrame:
+    """Records ``file_name, line_no`` (the first line)``, landed_at, text``, from lines and their ``spanning_lines``.
 
-    Lines that are empty outside quotes are skipped; a record's lines are joined by a
-    line feed. This composes the three steps in one plan; ``RawFiles`` writes the line
-    states first so that the lines are scanned and shuffled only once.
+    Lines that are empty outside quotes are skipped; a record's lines are joined by a line
+    feed.
     """
-    states = line_states(lines, chunk_lines)
-    return records_from_states(states, chunk_entries(states))
-
-
-def _multi_line_records(parts: DataFrame) -> DataFrame:
-    """Records spanning lines: each line's record starts at the latest opening line before it."""
-    opening = (F.col("start_par") == 0) & (F.col("end_par") == 1)
-    in_chunk = Window.partitionBy("file_name", "chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    marked = parts.withColumn("start_in_chunk", F.max(F.when(opening, F.col("line_no"))).over(in_chunk))
-    last_open = marked.groupBy("file_name", "chunk").agg(F.max(F.when(opening, F.col("line_no"))).alias("last_open"))
-    chunks_before = Window.partitionBy("file_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = last_open.select("file_name", "chunk", F.max("last_open").over(chunks_before).alias("carried"))
-    located = marked.join(carried, ["file_name", "chunk"], "left").withColumn(
-        "record_start", F.coalesce("start_in_chunk", "carried", F.lit(-1).cast("long"))
-    )
-    return (
-        located.groupBy("file_name", "record_start")
-        .agg(
-            F.min("line_no").alias("line_no"),
-            F.min("landed_at").alias("landed_at"),
-            F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("parts"),
-        )
-        .select("file_name", "line_no", "landed_at", F.array_join(F.transform("parts", lambda p: p["text"]), "\n").alias("text"))
+    decoded = lines.select("file_name", "line_no", "landed_at", decode_line(F.col("line")).alias("text"))
+    whole = decoded.join(spanning, ["file_name", "line_no"], "left_anti").where(F.length("text") > 0)
+    parts = decoded.join(spanning, ["file_name", "line_no"]).groupBy("file_name", "record_start").agg(
+        F.min("landed_at").alias("landed_at"), F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("parts")
     )
+    joined = F.array_join(F.transform("parts", lambda p: p["text"]), "\n")
+    return whole.unionByName(parts.select("file_name", F.col("record_start").alias("line_no"), "landed_at", joined.alias("text")))
 
 
-def with_tokens(records: DataFrame) -> DataFrame:
-    """Records with their fields as written: ``file_name, line_no, landed_at, tokens``."""
-    return records.select("file_name", "line_no", "landed_at", split_tokens(F.col("text")).alias("tokens"))
+def with_fields(records: DataFrame) -> DataFrame:
+    """Records with their field texts: ``file_name, line_no, landed_at, fields``."""
+    return records.select("file_name", "line_no", "landed_at", split_fields(F.col("text")).alias("fields"))
 
 
 def decode_fields(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """Every record with its field texts (``fields``), in one plan."""
-    return record_texts(lines, chunk_lines).select(
-        "file_name", "line_no", "landed_at", split_fields(F.col("text")).alias("fields")
-    )
+    return with_fields(record_texts(lines, spanning_lines(lines, chunk_lines)))

@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from fundlake.operators import warehouse
 from fundlake.plans import jobs
+from fundlake.sources.records import record_texts, spanning_lines, with_fields
+from fundlake.sources.tables import read_table
 
 
 def plan(df):
@@ -31,3 +34,20 @@ def test_period_filters_reach_the_scan(spark, sf001):
 def test_no_python_in_analytics(spark, sf001, name):
     p = plan(getattr(jobs, name)(spark, sf001))
     assert "Python" not in p and "ArrowEval" not in p
+
+
+def test_decoding_shuffles_no_text(spark, sf001, work):
+    lines = read_table(spark, sf001, "registry_lines")
+    spanning_lines(lines).write.parquet(f"{work}/spans")
+    spans = spark.read.parquet(f"{work}/spans")
+    assert spans.count() > 0
+    whole = plan(with_fields(record_texts(lines, spans))).split("Union")[1].split("HashAggregate")[0]
+    assert "BroadcastHashJoin" in whole and "Exchange hashpartitioning" not in whole
+
+
+def test_keys_are_assigned_in_one_shuffle(spark, work, monkeypatch):
+    plans = []
+    monkeypatch.setattr(warehouse, "stage", lambda df, *_: plans.append(plan(df)) or df.cache())
+    keyed = warehouse.assign_keys(spark.range(5000).selectExpr("(id * 7919) % 5000 AS x", "id"), ["x"], 100, "key", work)
+    assert [(r.x, r.key) for r in keyed.orderBy("x").collect()] == [(i, 101 + i) for i in range(5000)]
+    assert plans[0].count("Exchange") == plans[0].count("Exchange rangepartitioning") == 1
