@@ -15,8 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from sentencepiece import SentencePieceProcessor
 
-from fundlake.llm.pieces import LONG_WORD, SPACE, Remembered, ScoreTrie, Vocabulary
+from fundlake.llm.pieces import SPACE, Vocabulary
 from fundlake.llm.staging import WorkTables
 from fundlake.llm.words import slices
 
@@ -28,11 +29,6 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.trie = ScoreTrie(vocabulary)
-        self.words = Remembered(self._word)
-
-    def _word(self, word: str) -> bytes:
-        return np.array((self.segment if len(word) > LONG_WORD else self.trie.segment)(word), np.int32).tobytes()
 
     def segment(self, text: str, start: int = 0, end: int | None = None) -> list[int]:
         """Token ids of the best path through ``text[start:end]``."""
@@ -54,12 +50,6 @@ class Encoder:
             n = back[n]
         return ids[::-1]
 
-    def encode(self, escaped: str) -> np.ndarray:
-        """Token ids of an escaped text, word by word where no piece goes across words."""
-        if not self.vocabulary.splits_at_spaces:
-            return np.array(self.segment(escaped), np.int32)
-        return np.frombuffer(b"".join(map(self.words.__getitem__, self.vocabulary.units.findall(escaped))), np.int32)
-
     def transfer(self, text: str, chunk: int) -> np.ndarray:
         """Best scores from each entry offset of the chunk ``text[:chunk]`` to each offset beyond its end.
 
@@ -105,16 +95,17 @@ def _escaped(text: str) -> str:
     return SPACE + text.replace(" ", SPACE) if text else ""
 
 
-def _ids(values: list[np.ndarray | None]) -> pa.Array:
+def _ids(values: list) -> pa.Array:
     return pa.array(values, pa.list_(pa.int32()))
 
 
 def _whole(vocabulary: Vocabulary):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary)
+        encoder = SentencePieceProcessor(model_proto=vocabulary.model)
         for batch in slices(batches, "text"):
-            ids = [None if t is None else encoder.encode(_escaped(t)) for t in batch.column("text").to_pylist()]
-            yield batch.append_column("token_ids", _ids(ids))
+            texts = batch.column("text").to_pylist()
+            ids = encoder.encode([t or "" for t in texts], num_threads=1)
+            yield batch.append_column("token_ids", _ids([None if t is None else i for t, i in zip(texts, ids)]))
 
     return run
 

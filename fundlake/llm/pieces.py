@@ -3,6 +3,7 @@
 A model trained as unigram brings log-probabilities. A model trained by merging pairs
 only ranks its pieces; they get the log-probabilities that Zipf's law gives the ranks,
 so that both kinds are segmented in the same way: the pieces whose scores add up highest.
+Those scores are multiples of ``GRAIN``, which add up exactly in any order and precision.
 """
 
 from __future__ import annotations
@@ -19,12 +20,17 @@ SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 NEVER = -math.inf
 LONG_WORD = 1000
+GRAIN = 1 / 32
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """What segmentation needs of a model; small enough (a few MB) to go to every task."""
+    """What segmentation needs of a model; small enough (a few MB) to go to every task.
 
+    ``model`` is the model itself, as one that segments by these scores.
+    """
+
+    model: bytes = field(repr=False)
     pieces: tuple[str, ...]
     scores: dict[str, float]
     ids: dict[str, int]
@@ -52,11 +58,15 @@ class Vocabulary:
         else:
             total = math.log(sum(1 / rank for rank in range(1, len(plain) + 1)))
             by_rank = sorted(plain, key=lambda i: -model.get_score(i))
-            scores = {pieces[i]: -math.log(rank) - total for rank, i in enumerate(by_rank, 1)}
+            scores = {pieces[i]: round((-math.log(rank) - total) / GRAIN) * GRAIN for rank, i in enumerate(by_rank, 1)}
+            proto.trainer_spec.model_type = 1
+            for i in plain:
+                proto.pieces[i].score = scores[pieces[i]]
         splits = not any(SPACE in p.lstrip(SPACE) for p in scores)
         breaks = "".join(c for c in "\n\r\t" if not any(c in p for p in scores))
         known = {pieces[i]: i for i in range(n) if model.is_byte(i)}
         return cls(
+            proto.SerializeToString(),
             pieces,
             scores,
             {pieces[i]: i for i in plain},

@@ -5,6 +5,7 @@ import random
 import tracemalloc
 
 import numpy as np
+from sentencepiece import SentencePieceProcessor
 
 from fundlake.llm.piece_encoding import Encoder, crossings, decode, encode
 from fundlake.llm.pieces import LONG_WORD, SPACE, Remembered, ScoreTrie, Vocabulary
@@ -14,16 +15,14 @@ MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 TEXTS = ["Hello  world\n\tagain", "", None, " ", "日本語 ☃ <s></s>", "a" * 500, "%%% the theory of everything " * 60, "▁ x"]
 
 
-def score(vocabulary, ids):
-    return sum(vocabulary.scores.get(vocabulary.pieces[i], 0) for i in ids)
-
-
-def test_words_and_whole_texts_score_alike():
-    vocabulary = Vocabulary.load(MODEL)
-    encoder = Encoder(vocabulary)
-    for text in filter(None, TEXTS):
+def test_model_trie_and_plain_search_segment_alike():
+    vocabulary, draw = Vocabulary.load(MODEL), random.Random(4)
+    model, trie, encoder = SentencePieceProcessor(model_proto=vocabulary.model), ScoreTrie(vocabulary), Encoder(vocabulary)
+    mixed = ["".join(draw.choices("aeinrst thon\n日é☃", k=400)) for _ in range(50)]
+    for text in [*filter(None, TEXTS), *mixed]:
         escaped = SPACE + text.replace(" ", SPACE)
-        assert np.isclose(score(vocabulary, encoder.encode(escaped)), score(vocabulary, encoder.segment(escaped)))
+        by_word = [i for word in vocabulary.units.findall(escaped) for i in trie.segment(word)]
+        assert model.encode(text) == encoder.segment(escaped) == by_word
 
 
 def test_crossings_follow_the_best_path():
