@@ -24,20 +24,26 @@ ORDERS = (1, 2, 3)
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Languages, and the weight of each n-gram bucket for each of them; the last row is the bias."""
+    """Languages, and the weight of each n-gram bucket for each of them; the last row is the bias.
+
+    ``rarity`` is the inverse document frequency of each bucket. Features are shares of a
+    text's total rarity, so a text of n-grams that are rare everywhere says little.
+    """
 
     languages: tuple[str, ...]
     weights: np.ndarray
+    rarity: np.ndarray
     temperature: float
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """Calibrated probabilities, one row per text."""
-        grams, owners, counts = ngrams(texts, len(self.weights) - 1)
-        scores = np.zeros((len(texts), len(self.languages)))
+        grams, owners, _ = ngrams(texts, len(self.rarity))
+        scores, total = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
         for order_grams, order_owners in zip(grams, owners):
+            total += np.bincount(order_owners, self.rarity[order_grams], len(texts))
             for k in range(len(self.languages)):
                 scores[:, k] += np.bincount(order_owners, self.weights[order_grams, k], len(texts))
-        return _softmax((scores / np.maximum(counts, 1)[:, None] + self.weights[-1]) / self.temperature)
+        return _softmax((scores / np.maximum(total, 1)[:, None] + self.weights[-1]) / self.temperature)
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
@@ -68,11 +74,13 @@ def _frequencies(buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, texts = np.zeros(buckets, np.int64), 0
         for batch in slices(batches, "text", 1 << 18):
-            seen = np.zeros((len(batch), buckets), bool)
-            for grams, owners in zip(*ngrams(batch.column("text"), buckets)[:2]):
-                seen[owners, grams] = True
-            total += seen.sum(axis=0)
-            texts += len(batch)
+            for start in range(0, len(batch), 1024):
+                part = batch.column("text").slice(start, 1024)
+                seen = np.zeros((len(part), buckets), bool)
+                for grams, owners in zip(*ngrams(part, buckets)[:2]):
+                    seen[owners, grams] = True
+                total += seen.sum(axis=0)
+                texts += len(part)
         found = np.flatnonzero(total)
         yield pa.record_batch([pa.array(np.append(found, buckets)), pa.array(np.append(total[found], texts))], names=["bucket", "texts"])
 
@@ -116,10 +124,21 @@ def _fit(vectors: list[tuple[np.ndarray, np.ndarray, int]], size: int, classes:
 
 
 def _temperature(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The temperature under which held-back rows are likeliest."""
-    options = np.geomspace(0.05, 100, 80)
-    loss = [-np.log(np.maximum(_softmax(scores / t)[np.arange(len(labels)), labels], 1e-12)).mean() for t in options]
-    return float(options[int(np.argmin(loss))])
+    """The temperature under which held-back rows are likeliest.
+
+    As in Platt scaling, ``n`` rows of a language count as right in ``n + 1`` of ``n + 2``
+    cases. Rows that are all told apart would otherwise call for a temperature of 0.
+    """
+    rows = np.bincount(labels, minlength=scores.shape[1])
+    doubt = 1 / (rows[labels] + 2)
+
+    def loss(temperature: float) -> float:
+        logs = np.log(np.maximum(_softmax(scores / temperature), 1e-300))
+        right = logs[np.arange(len(labels)), labels]
+        others = (logs.sum(axis=1) - right) / max(scores.shape[1] - 1, 1)
+        return -((1 - doubt) * right + doubt * others).mean()
+
+    return float(min(np.geomspace(0.01, 1000, 200), key=loss))
 
 
 def train(labelled: DataFrame, rows_per_language: int = 500, buckets: int = 1 << 14, l1: float = 1e-4, l2: float = 1e-3, epochs: int = 4) -> LanguageModel:
@@ -132,7 +151,7 @@ def train(labelled: DataFrame, rows_per_language: int = 500, buckets: int = 1 <<
     labelled = labelled.where("text is not null and lang is not null").select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
     chosen, counts = different_texts(labelled, "lang", rows_per_language)
     if not counts:
-        return LanguageModel((), np.zeros((buckets + 1, 0)), 1.0)
+        return LanguageModel((), np.zeros((buckets + 1, 0)), np.ones(buckets), 1.0)
     languages = tuple(sorted(counts))
     found = np.zeros(buckets + 1)
     frequencies = labelled.select("text").mapInArrow(_frequencies(buckets), "bucket long, texts long")
@@ -141,15 +160,20 @@ def train(labelled: DataFrame, rows_per_language: int = 500, buckets: int = 1 <<
     idf = np.log((1 + found[-1]) / (1 + found[:-1])) + 1
 
     rows = chosen.mapInArrow(_vectors(buckets), "lang string, buckets array<int>, shares array<float>").toPandas()
+
+    def features(at: list[int], shares: list[float]) -> tuple[np.ndarray, np.ndarray]:
+        value = np.asarray(shares, np.float64) * idf[np.asarray(at, np.int64)]
+        return np.append(np.asarray(at, np.int64), buckets), np.append(100 * value / max(value.sum(), 1e-9), 1.0)
+
     vectors = [
-        (np.append(np.asarray(at, np.int64), buckets), np.append(np.asarray(x, np.float64) * idf[np.asarray(at, np.int64)] * 100, 1.0), languages.index(lang))
+        (*features(at, x), languages.index(lang))
         for lang, at, x in sorted(rows.itertuples(index=False), key=lambda r: (r[0], len(r[1]), list(r[1][:50]), list(r[2][:50])))
     ]
     held = vectors[::5] if len(vectors) >= 25 else vectors
     weights = _fit([v for i, v in enumerate(vectors) if i % 5 or len(vectors) < 25], buckets + 1, len(languages), l1, l2, epochs)
     temperature = _temperature(np.array([x @ weights[at] for at, x, _ in held]), np.array([label for *_, label in held]))
     weights[:-1] *= 100 * idf[:, None]
-    return LanguageModel(languages, weights, temperature)
+    return LanguageModel(languages, weights, idf, temperature)
 
 
 def _predicted(model: LanguageModel):
@@ -178,7 +202,11 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return kept.mapInArrow(_predicted(model), schema)
 
 
-def known_language(docs: DataFrame, model: LanguageModel, least_score: float = 0.3) -> DataFrame:
-    """``docs`` without the texts whose language cannot be told with ``least_score``."""
+def known_language(docs: DataFrame, model: LanguageModel, least_score: float = 0.4) -> DataFrame:
+    """``docs`` without the texts whose language cannot be told with ``least_score``.
+
+    Null texts, texts without a letter, and most texts in languages that the model never
+    saw are left out. Repeated rows are judged alike, and all columns are kept.
+    """
     told = predict(docs, model).where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score))
     return told.select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -22,6 +22,20 @@ def test_languages_of_new_texts(spark):
     assert language_id.predict(docs.limit(0), language_id.train(docs.limit(0))).count() == 0
 
 
+def test_languages_never_seen_score_low(spark):
+    draw = random.Random(6)
+    rows = [(" ".join(draw.choices(w, k=30)), lang) for _ in range(80) for w, lang in ((ENGLISH, "en"), (GERMAN, "de"))]
+    model = language_id.train(spark.createDataFrame(rows[:120], "text string, lang string"))
+    other = [("これは日本語の文章です。今日は天気がいい。", None), ("Это текст о погоде и людях", None), ("xq zvkj wpqo rtyz kjgb", None)]
+    docs = spark.createDataFrame([(*r, i) for i, r in enumerate(rows[120:] + other)], "text string, lang string, score int")
+    told = language_id.predict(docs, model)
+    known = [r.score for r in told.where("lang is not null").collect()]
+    unknown = [r.score for r in told.where("lang is null").collect()]
+    assert 1 > min(known) > 0.9 and max(unknown) < 0.8 and len(unknown) == 3
+    kept = language_id.known_language(docs, model, least_score=0.85)
+    assert kept.columns == docs.columns and kept.where("lang is null").count() == 0 and kept.count() == len(known)
+
+
 def test_copies_take_no_places_in_samples(spark):
     rows = [("copied", "en")] * 3000 + [(f"text {i}", "en") for i in range(400)] + [("copied", "de")]
     chosen, counts = different_texts(spark.createDataFrame(rows, "text string, lang string"), "lang", 200)
