@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fundlake.operators.quality import DAILY_DATASET, REGISTRY_DATASET, gate
 from fundlake.operators.warehouse import current_versions
-from fundlake.plans import cleaning, metrics, pipelines, upkeep, warehouse
+from fundlake.plans import cleaning, metrics, performance, pipelines, upkeep, warehouse
 from fundlake.session import new_work_dir
 from fundlake.sinks.parquet import read_dataset, replace_dataset, stage
 from fundlake.sources.archives import archive_errors, expand_archives, member_lines
@@ -395,6 +395,18 @@ def fund_risk_vs_class(spark: SparkSession, d: str) -> DataFrame:
     return metrics.fund_risk_vs_class(_fact(spark, d), _dim(spark, d))
 
 
+def monthly_asset_bridge(spark: SparkSession, d: str) -> DataFrame:
+    return performance.monthly_asset_bridge(_fact(spark, d), _dim(spark, d))
+
+
+def class_return_index(spark: SparkSession, d: str) -> DataFrame:
+    return performance.class_return_index(_fact(spark, d), _dim(spark, d))
+
+
+def investor_returns(spark: SparkSession, d: str) -> DataFrame:
+    return performance.investor_returns(_fact(spark, d))
+
+
 def class_totals_from_subclasses(spark: SparkSession, d: str) -> DataFrame:
     return cleaning.class_totals_from_subclasses(_reports(spark, d))
 
