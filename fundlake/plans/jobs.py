@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fundlake.operators.quality import DAILY_DATASET, REGISTRY_DATASET, gate
 from fundlake.operators.warehouse import current_versions
-from fundlake.plans import cleaning, metrics, performance, pipelines, upkeep, warehouse
+from fundlake.plans import cleaning, history, metrics, performance, pipelines, upkeep, warehouse
 from fundlake.session import new_work_dir
 from fundlake.sinks.parquet import read_dataset, replace_dataset, stage
 from fundlake.sources.archives import archive_errors, expand_archives, member_lines
@@ -439,3 +439,14 @@ def replay_registry_snapshots(spark: SparkSession, d: str) -> DataFrame:
     lines = read_table(spark, d, "registry_lines").unionByName(read_table(spark, d, "registry_updates"))
     upkeep.replay_registry_snapshots(spark, path, lines)
     return read_dataset(spark, path)
+
+
+def report_value_history(spark: SparkSession, d: str) -> DataFrame:
+    """Records all values of report files and readable archives, and returns the history."""
+    work = new_work_dir(spark, "value-history")
+    expanded = stage(expand_archives(read_table(spark, d, "archive_files")), work, "expanded")
+    for r in archive_errors(expanded).collect():
+        log.warning("archive %s cannot be read: %s", r["archive"], r["error"])
+    files = read_table(spark, d, "report_lines").select("file_name", "line_no", "line", "landed_at")
+    history.record_report_values(spark, f"{work}/history", files.unionByName(member_lines(expanded)))
+    return read_dataset(spark, f"{work}/history").select(*history.COLUMNS)

@@ -138,18 +138,18 @@ def replace_dataset(df: DataFrame, path: str, partition_by: list[str] | None = N
     return spark.read.parquet(folder).count()
 
 
-def replace_months(df: DataFrame, path: str, months: Iterable[int]) -> None:
+def replace_months(df: DataFrame, path: str, months: Iterable[int], applied: Iterable[str] = ()) -> None:
     """Puts ``df``, with its column ``month`` (yyyyMM), in the place of ``months``; other months' files stay.
 
     A dataset that is not stored by month yet is replaced as a whole, so ``df`` must then
-    hold all its months.
+    hold all its months. ``applied`` are recorded as steps that the new version includes.
     """
     spark = df.sparkSession
     folder = _write(df, path, ["month"])
     new = [f"{folder}/{name}" for name in list_names(spark, folder) if name.startswith("month=")] or [folder]
     gone, before = {f"month={m}" for m in months}, _next(spark, path)
     kept = [f for f in before.folders if "/month=" in f and f.rsplit("/", 1)[1] not in gone]
-    _publish(spark, path, replace(before, folders=(*kept, *new)))
+    _publish(spark, path, replace(before, folders=(*kept, *new), applied=(*before.applied, *applied)))
 
 
 def by_month(spark: SparkSession, path: str) -> bool:
