@@ -59,7 +59,7 @@ def record_report_values(spark: SparkSession, path: str, lines: DataFrame) -> li
         late = [name for at, name in new if f"{at} {name}" < last or last.startswith(f"{at} ")]
         if late:
             raise LoadRejected(f"{late[0]} landed before files that the history already holds")
-    report = RawFiles(lines.where(F.col("landed_at") >= F.lit(new[0][0]).cast(lines.schema["landed_at"].dataType)))
+    report = RawFiles(lines.where(landed >= new[0][0]))
     cleaning.check_required_columns(report=report)
     rows = stage(reported_versions(report), new_work_dir(spark, "report-values"), "versions")
     month = month_key(F.col("DT_COMPTC"))
