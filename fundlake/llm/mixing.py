@@ -86,6 +86,9 @@ def draw_blocks(targets: DataFrame, block: int = 64, shard: int = 4096, seed: in
     full its last block is. All slots are shuffled and cut into shards of ``shard`` slots,
     so a shard's counts are those of a multinomial draw by the targets, given the totals.
     Each pass over a source uses every block once, in an order of its own.
+
+    The result grows with the words of the corpus, but Spark estimates it by the few rows of
+    ``targets``. Joins with it name their method, or it would be broadcast.
     """
     tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order, whole = Window.orderBy("source_no"), Window.partitionBy()
@@ -134,7 +137,7 @@ def taken_words(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: fl
     key = ["doc_id", "size", "source_size", "target"]
     pieces = _pieces(_laid_out(sizes, group), block).select(*key, "source_no", "start", "block_no", "words")
     taken = (
-        pieces.join(times, ["source_no", "block_no"], "left")
+        pieces.join(times.hint("merge"), ["source_no", "block_no"], "left")
         .groupBy(*key, "source_no", "start")
         .agg(F.sum(F.col("words") * F.coalesce("times", F.lit(0))).alias("taken"))
         .select(*key, "taken")
@@ -155,7 +158,7 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share
     sizes, targets = _with_targets(once, work, weights, share)
     pieces = _pieces(_laid_out(sizes, group), block).select("doc_id", "size", "source_no", "block_no", "skip", "words")
     parts = (
-        pieces.join(draw_blocks(targets, block, seed=seed), ["source_no", "block_no"])
+        pieces.join(draw_blocks(targets, block, seed=seed).hint("merge"), ["source_no", "block_no"])
         .groupBy("doc_id", "size", "pass_no")
         .agg(F.sort_array(F.collect_list(F.struct("skip", "words"))).alias("parts"), F.sum("words").alias("taken"))
         .select(F.col("doc_id").alias("_doc"), F.struct((F.col("taken") == F.col("size")).alias("whole"), "parts").alias("_mix"))

@@ -60,6 +60,13 @@ def test_sources_below_one_block_meet_their_targets(spark):
         assert (words["tiny"], words["small"]) == (80, 200) and abs(words["large"] - 1.5 * 30_140 + 280) <= 256
 
 
+def test_drawn_blocks_are_not_broadcast(spark):
+    docs = spark.createDataFrame([(i, "w " * 100, "a") for i in range(20)], "doc_id long, text string, source string")
+    for mix in (mixing.taken_words(docs), mixing.mixed_documents(docs)):
+        joins = [line for line in mix._jdf.queryExecution().executedPlan().toString().split("\n") if "Join [" in line and "block_no" in line]
+        assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_shards_draw_their_sources(spark):
     targets = spark.createDataFrame([(0, 64_000, 64_000.0), (1, 128_000, 64_000.0)], "source_no int, source_size long, target double")
     drawn = mixing.draw_blocks(targets, shard=100).groupBy("shard").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("source_no") == 0).alias("first")).collect()
