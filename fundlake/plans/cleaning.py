@@ -273,11 +273,6 @@ def with_measures(rows: DataFrame) -> DataFrame:
     return typed.withColumn("CAPT_LIQUIDA_DIA", net).select("file_name", "line_no", "landed_at", *DAILY_COLUMNS)
 
 
-def valid_report_rows(rf: RawFiles, formats: Sequence[str] = (ISO_FORMAT,)) -> DataFrame:
-    """Typed report rows with a date and a valid id, before any de-duplication."""
-    return with_measures(keyed_report_rows(rf, formats))
-
-
 def reported_values(rf: RawFiles) -> DataFrame:
     """Valid report rows with the values that were really reported.
 
@@ -362,15 +357,23 @@ def late_report_rows(rf: RawFiles) -> DataFrame:
 
 def subclass_report_counts(rf: RawFiles) -> DataFrame:
     """Per fund class and day with several valid records: records, files and sub-classes."""
-    typed = typed_report_rows(rf).where(F.col("DT_COMPTC").isNotNull() & F.col("valid_id"))
-    # distinct counts are planned as two aggregation rounds keyed by the counted value,
-    # so a fund-day holding a large share of all records is still spread over tasks
-    g = typed.groupBy("CNPJ_FUNDO", "DT_COMPTC").agg(
+    rows = computed_once(raw_report_cells(rf).select(
+        "file_name", "ID_SUBCLASSE",
+        normalize_cnpj(F.col("CNPJ_FUNDO")).alias("CNPJ_FUNDO"), parse_date(F.col("DT_COMPTC")).alias("DT_COMPTC"),
+    ))
+    valid = filter_valid_cnpj(drop_null_keys(rows, ["CNPJ_FUNDO", "DT_COMPTC"]))
+    # Most fund-days have one record. Counting by the short key first leaves few records for the
+    # distinct counts, which keep each one three times in memory. The hash join holds only the
+    # keys found. Distinct counts are planned as two aggregation rounds keyed by the counted
+    # value, so a fund-day holding a large share of all records is still spread over tasks.
+    keys = ["CNPJ_FUNDO", "DT_COMPTC"]
+    several = valid.groupBy(*keys).agg(F.count(F.lit(1)).alias("records")).where("records > 1").select(*keys)
+    g = valid.join(several.hint("shuffle_hash"), keys, "left_semi").groupBy(*keys).agg(
         F.count(F.lit(1)).alias("records"),
         F.count_distinct("file_name").cast("int").alias("files"),
         F.count_distinct("ID_SUBCLASSE").cast("long").alias("subclasses"),
     )
-    return g.where(F.col("records") > 1).select(
+    return g.select(
         F.col("CNPJ_FUNDO").alias("cnpj_fundo"),
         F.col("DT_COMPTC").alias("dt_comptc"),
         "records",
