@@ -23,7 +23,7 @@ from fundlake.plans import cleaning
 from fundlake.plans.warehouse import cast_overflow_rows, cast_to_warehouse, check_constraints
 from fundlake.schemas import DIM_DATE, DIM_FUND, FACT_INFORME
 from fundlake.session import new_work_dir
-from fundlake.sinks.parquet import adopt, append, dataset_exists, exists, list_names, publish_staged, read_dataset, replace_dataset, stage, stage_version
+from fundlake.sinks.parquet import adopt, append, append_staged, dataset_exists, exists, list_names, publish_staged, read_dataset, replace_dataset, stage, stage_version
 from fundlake.sources.landing import land_csv_files
 from fundlake.sources.raw_zone import RawFiles
 
@@ -276,7 +276,9 @@ def load_star_schema(
         raise LoadRejected(f"value {r['value']} of {r['column_name']} ({r['cnpj_fundo']}, {r['dt_comptc']}) does not fit its column")
     typed = cast_to_warehouse(fresh)
     keyed = assign_keys(typed, ["cnpj_fundo", "dt_comptc"], max_key(fact, "informe_id"), "informe_id")
-    new_facts = stage(keyed.select(*FACT_INFORME.fieldNames()), work_dir, "new_facts")
+    # no part of the fact table until the version that names the folder is published
+    facts_folder = stage_version(keyed.select(*FACT_INFORME.fieldNames()), wh.path("fact_informe_diario"))
+    new_facts = spark.read.parquet(facts_folder)
 
     violations = check_constraints(
         spark, dim_after, fact.unionByName(new_facts), dates.unionByName(new_dates)
@@ -291,7 +293,7 @@ def load_star_schema(
     if added["dim_date"] or not dates_exist:
         append(new_dates, wh.path("dim_date"))
     if added["fact_informe_diario"]:
-        append(new_facts, wh.path("fact_informe_diario"))
+        append_staged(spark, wh.path("fact_informe_diario"), facts_folder)
     rows = [(t, before[t], added[t], before[t] + added[t]) for t in ("dim_fund", "dim_date", "fact_informe_diario")]
     return spark.createDataFrame(rows, LOAD_SCHEMA)
 

@@ -160,8 +160,12 @@ def by_month(spark: SparkSession, path: str) -> bool:
 
 def append(df: DataFrame, path: str) -> None:
     """Adds rows to a dataset (matched by column name), or starts it."""
-    spark = df.sparkSession
-    folder, before = _write(df, path), _next(spark, path)
+    append_staged(df.sparkSession, path, stage_version(df, path))
+
+
+def append_staged(spark: SparkSession, path: str, folder: str) -> None:
+    """Adds a staged folder to the dataset, or starts it."""
+    before = _next(spark, path)
     _publish(spark, path, replace(before, folders=(*before.folders, folder)))
 
 

@@ -1,6 +1,7 @@
 """Star-schema loads: new funds, reruns, rejected loads, keys and type-2 versions."""
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
@@ -105,3 +106,10 @@ def test_create_star_schema_declares_tables(spark, work):
     for name, schema in TABLES.items():
         assert [f.name for f in spark.table(name).schema.fields] == schema.fieldNames()
         assert spark.table(name).count() == 0
+
+
+def test_new_facts_are_written_once(spark, work):
+    pipelines.seed_warehouse(spark, pipelines.Warehouse(work), *stored(spark))
+    load(spark, work)
+    assert not [name for name in os.listdir(f"{work}/stage") if name.startswith("new_facts")]
+    assert pipelines.Warehouse(work).read(spark, "fact_informe_diario").count() == 3
