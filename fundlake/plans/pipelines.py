@@ -245,6 +245,7 @@ def load_star_schema(
     work_dir: str,
     as_of: dt.date | str | None = None,
     calendar: tuple[str, str] = ("2024-01-01", "2024-12-31"),
+    stored_checked: bool = False,
 ) -> DataFrame:
     """Append new funds, the calendar (into an empty table only) and new facts.
 
@@ -252,6 +253,10 @@ def load_star_schema(
     kept record (the key order); ``daily`` is the processed daily dataset. New rows
     are staged first, constraints are checked on the tables as they would be after
     the load, and only then is anything appended. A rerun adds nothing.
+
+    ``stored_checked`` says that the stored tables hold to the constraints, as they do after
+    a load. Then only new rows are checked: their keys are above all stored ones, and a
+    calendar is new as a whole.
     """
     as_of = as_of or dt.date.today().isoformat()
     dim = wh.read(spark, "dim_fund")
@@ -280,9 +285,11 @@ def load_star_schema(
     facts_folder = stage_version(keyed.select(*FACT_INFORME.fieldNames()), wh.path("fact_informe_diario"))
     new_facts = spark.read.parquet(facts_folder)
 
-    violations = check_constraints(
-        spark, dim_after, fact.unionByName(new_facts), dates.unionByName(new_dates)
-    ).where(F.col("violations") > 0).collect()
+    if stored_checked:
+        checked = check_constraints(spark, new_dim, new_facts, new_dates)
+    else:
+        checked = check_constraints(spark, dim_after, fact.unionByName(new_facts), dates.unionByName(new_dates))
+    violations = checked.where(F.col("violations") > 0).collect()
     if violations:
         text = ", ".join(f"{v['table_name']}.{v['column_name']} {v['rule']}: {v['violations']}" for v in violations)
         raise LoadRejected(f"constraints fail: {text}")
@@ -309,7 +316,8 @@ def backfill_by_month(
     """Load the processed daily rows one calendar month at a time, in ascending order.
 
     New funds are loaded with the first month. Stored fund-days are skipped by every
-    load, so that a repeated backfill adds late rows and nothing else.
+    load, so that a repeated backfill adds late rows and nothing else. The first load checks
+    the stored tables; later ones check what they add.
     """
     months = [r[0] for r in daily.select(month_key(F.col("DT_COMPTC")).alias("m")).distinct().orderBy("m").collect()]
     out = []
@@ -317,7 +325,7 @@ def backfill_by_month(
         first = dt.date(m // 100, m % 100, 1)
         after = (first + dt.timedelta(days=32)).replace(day=1)
         part = daily.where((F.col("DT_COMPTC") >= F.lit(first)) & (F.col("DT_COMPTC") < F.lit(after)))
-        status = load_star_schema(spark, registry_tagged if i == 0 else None, part, wh, work_dir, as_of)
+        status = load_star_schema(spark, registry_tagged if i == 0 else None, part, wh, work_dir, as_of, stored_checked=i > 0)
         fact_row = status.where(F.col("table_name") == "fact_informe_diario").first()
         out.append((m, int(fact_row["rows_added"]), int(fact_row["rows_after"])))
     return spark.createDataFrame(out, "month int, facts_added bigint, facts_total bigint")

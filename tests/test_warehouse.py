@@ -108,6 +108,18 @@ def test_create_star_schema_declares_tables(spark, work):
         assert spark.table(name).count() == 0
 
 
+def test_backfill_checks_stored_facts_once(spark, work, monkeypatch):
+    wh, checked = pipelines.Warehouse(work), []
+    pipelines.seed_warehouse(spark, wh, *stored(spark))
+    check = pipelines.check_constraints
+    monkeypatch.setattr(pipelines, "check_constraints", lambda s, dim, fact, dates: checked.append(fact.count()) or check(s, dim, fact, dates))
+    months = {"inf_3.csv": "CNPJ_FUNDO;DT_COMPTC\n" + "".join(f"191;2024-{m:02d}-05\n" for m in (1, 2, 3))}
+    daily = pipelines.processed_daily(RawFiles(lines_table(spark, months)))
+    added = pipelines.backfill_by_month(spark, None, daily, wh, f"{work}/stage", "2025-02-03").collect()
+    assert [tuple(r) for r in added] == [(202401, 1, 2), (202402, 1, 3), (202403, 1, 4)] and checked == [2, 1, 1]
+    assert check(spark, wh.read(spark, "dim_fund"), wh.read(spark, "fact_informe_diario")).where("violations > 0").isEmpty()
+
+
 def test_new_facts_are_written_once(spark, work):
     pipelines.seed_warehouse(spark, pipelines.Warehouse(work), *stored(spark))
     load(spark, work)
