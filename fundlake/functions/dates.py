@@ -6,7 +6,7 @@ from pyspark.sql import Column, functions as F
 
 ISO_FORMAT = "yyyy-M-d"
 # The default accepted text: four-digit year, month and day of one or two digits.
-ISO_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+ISO_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def parse_date(c: Column, formats: Sequence[str] = (ISO_FORMAT,)) -> Column:
@@ -17,10 +17,8 @@ def parse_date(c: Column, formats: Sequence[str] = (ISO_FORMAT,)) -> Column:
     """
     attempts = []
     for fmt in formats:
-        parsed = F.try_to_date(c, fmt)
-        if fmt == ISO_FORMAT:
-            parsed = F.when(c.rlike(ISO_PATTERN), parsed)
-        attempts.append(parsed)
+        # a cast reads ISO text several times faster than a format does
+        attempts.append(F.when(c.rlike(ISO_PATTERN), c.try_cast("date")) if fmt == ISO_FORMAT else F.try_to_date(c, fmt))
     return attempts[0] if len(attempts) == 1 else F.coalesce(*attempts)
 
 

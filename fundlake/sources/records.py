@@ -81,8 +81,8 @@ def null_if_na(cell: Column) -> Column:
 
 
 def split_fields(text: Column) -> Column:
-    """The record's field texts in order, without wrapping quotes."""
-    return F.transform(split_tokens(text), unquote)
+    """The record's field texts in order, without wrapping quotes; most records have none and are just split."""
+    return F.when(F.contains(text, F.lit(QUOTE)), F.transform(split_tokens(text), unquote)).otherwise(F.split(text, SEPARATOR))
 
 
 def null_na_fields(fields: Column) -> Column:
@@ -92,8 +92,8 @@ def null_na_fields(fields: Column) -> Column:
 
 def _turning_lines(lines: DataFrame, chunk_lines: int) -> DataFrame:
     """Lines that do not always end in the state they start in, with the states chained along their chunk."""
-    text = F.decode("line", ENCODING)
-    quoted = lines.select("file_name", "line_no", text.alias("text")).where(F.contains("text", F.lit(QUOTE)))
+    with_quotes = lines.where(F.contains("line", F.lit(QUOTE.encode())))
+    quoted = with_quotes.select("file_name", "line_no", F.decode("line", ENCODING).alias("text"))
     plain = F.regexp_replace("text", "\r\\z", "")
     states = quoted.select(
         "file_name", "line_no", F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("long").alias("chunk"),

@@ -6,7 +6,7 @@ import pytest
 
 from fundlake.operators import warehouse
 from fundlake.plans import jobs
-from fundlake.sources.records import record_texts, spanning_lines, with_fields
+from fundlake.sources.records import record_texts, spanning_lines, split_fields, with_fields
 from fundlake.sources.tables import read_table
 
 
@@ -51,3 +51,16 @@ def test_keys_are_assigned_in_one_shuffle(spark, work, monkeypatch):
     keyed = warehouse.assign_keys(spark.range(5000).selectExpr("(id * 7919) % 5000 AS x", "id"), ["x"], 100, "key", work)
     assert [(r.x, r.key) for r in keyed.orderBy("x").collect()] == [(i, 101 + i) for i in range(5000)]
     assert plans[0].count("Exchange") == plans[0].count("Exchange rangepartitioning") == 1
+
+
+def test_distinct_counts_take_only_repeated_fund_days(spark, sf001):
+    p = plan(jobs.subclass_report_counts(spark, sf001))
+    assert "LeftSemi" in p.split("Expand")[1]
+
+
+def test_fields_without_quotes_are_split_plainly(spark):
+    texts = ["a;b", ";", "a;;b;", "x", 'a;"b;""c"', 'a"b;c', "é; 1 "]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    fields = df.select(split_fields(df["text"]).alias("f"))
+    assert [r.f for r in fields.collect()] == [["a", "b"], ["", ""], ["a", "", "b", ""], ["x"], ["a", 'b;"c'], ['a"b', "c"], ["é", " 1 "]]
+    assert "split(text" in plan(fields)
